@@ -14,6 +14,7 @@ from linkrank.operators import graph as G
 from linkrank.operators.rank import rank_iterations
 from linkrank.operators.report import report
 from linkrank.plans.catalog import LINK_EDGES, read_table
+from linkrank.plans.rank_sql import chained_rank_sql
 
 
 class EdgeTableGraph:
@@ -58,3 +59,28 @@ def edge_table_report(spark: SparkSession, folder: str) -> DataFrame:
     """(iteration, position, title, rank) with rank >= 5/N after iterations 1 and 8."""
     g = _graph(spark, folder)
     return report(g.ranks, g.n).select("iteration", "position", "title", "rank")
+
+
+# Reference SQL over the table ``link_edges``: what the jobs above return.
+_EDGES_SQL = "SELECT DISTINCT src, dst FROM link_edges WHERE dst IS NOT NULL AND dst <> ''"
+
+EDGE_TABLE_ADJACENCY_SQL = f"""
+SELECT src AS title, CAST(count(*) AS INTEGER) AS out_degree, list_sort(list(dst)) AS links
+FROM ({_EDGES_SQL}) e GROUP BY src
+"""
+
+EDGE_TABLE_PAGE_COUNT_SQL = f"SELECT count(DISTINCT src) AS n FROM ({_EDGES_SQL}) e"
+
+EDGE_TABLE_RANKS_SQL = chained_rank_sql(
+    _EDGES_SQL, "SELECT DISTINCT src AS title FROM e", "SELECT count(*) AS n FROM s",
+    final="SELECT title, rank FROM r8")
+
+EDGE_TABLE_REPORT_SQL = chained_rank_sql(
+    _EDGES_SQL, "SELECT DISTINCT src AS title FROM e", "SELECT count(*) AS n FROM s",
+    final="""
+SELECT iteration, row_number() OVER (PARTITION BY iteration
+         ORDER BY round(rank, 11 - CAST(floor(log10(rank)) AS INTEGER)) DESC, title) AS position,
+       title, rank
+FROM (SELECT 1 AS iteration, title, rank FROM r1 UNION ALL SELECT 8, title, rank FROM r8) x
+WHERE rank >= 5.0 / (SELECT n FROM n)
+""")
