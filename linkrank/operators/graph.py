@@ -27,8 +27,13 @@ def link_occurrences(pages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def normalized_links(occurrences: DataFrame) -> DataFrame:
-    """Add ``dst``, the target title each raw link names."""
-    return occurrences.withColumn("dst", link_target(F.col("raw")))
+    """Add ``dst``, the target title each raw link names.
+
+    ``dst`` comes out of a one-row generator so the filters that test it run on
+    the computed value rather than re-deriving it once per condition.
+    """
+    target = F.inline(F.array(F.struct(link_target(F.col("raw")).alias("dst"))))
+    return occurrences.select("*", target)
 
 
 def link_reasons(normalized: DataFrame) -> DataFrame:

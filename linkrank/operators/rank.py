@@ -62,13 +62,18 @@ def damp(total, n, damping: float):
 
 def prepare_graph(edges: DataFrame, counts: DataFrame | int, keys: Sequence[str] = (),
                   sources: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Persisted (edges with degree and N, sources with N), for graphs with N > 0."""
+    """Persisted (edges with degree and N, sources with N), for graphs with N > 0.
+
+    Without an explicit ``sources``, S is read off the persisted edge table, so
+    the edges' lineage (scans, parsing) runs once.
+    """
+    edges_w = (prepare_edges(edges, counts, keys).where(F.col("n") > 0)
+               .persist(StorageLevel.MEMORY_AND_DISK))
     if sources is None:
-        sources = edges.select(*keys, F.col("src").alias("title")).distinct()
-    sources_n = _with_counts(sources.select(*keys, "title"), counts, keys).where(F.col("n") > 0)
-    edges_w = prepare_edges(edges, counts, keys).where(F.col("n") > 0)
-    return (edges_w.persist(StorageLevel.MEMORY_AND_DISK),
-            sources_n.persist(StorageLevel.MEMORY_AND_DISK))
+        sources_n = edges_w.select(*keys, F.col("src").alias("title"), "n").distinct()
+    else:
+        sources_n = _with_counts(sources.select(*keys, "title"), counts, keys).where(F.col("n") > 0)
+    return edges_w, sources_n.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def initial_ranks(sources_n: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -5,9 +5,10 @@ Output folder layout (each a directory of part files)::
     rejects/               quarantined records with dump_name, byte_offset, reason (parquet)
     adjacency/             first adjacency file, title byte order
     count/                 'N=' tab n
+    state/iteration=k/     each iteration's ranks as parquet: the restart points
     ranks/iteration=k/     title tab rank, one folder per iteration
-    adjacency_ranked/      ranked adjacency after the last iteration (optional per iteration)
-    reports/iteration=k/   title tab rank of the report, apart from the rank files
+    adjacency_ranked/      ranked adjacency after the last iteration, title byte order
+    reports/iteration=k/   title tab rank of the report, highest first, apart from the rank files
 
 Each iteration's ranks are also written as parquet under ``state/iteration=k``;
 the next iteration reads them back, which cuts lineage (a lost executor replays
@@ -19,12 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
 from linkrank.operators import sinks
-from linkrank.operators.rank import DAMPING, ITERATIONS, initial_ranks, prepare_graph, rank_step
+from linkrank.operators.rank import (DAMPING, ITERATIONS, initial_ranks, prepare_graph, rank_step,
+                                     ranks_by_iteration)
 from linkrank.operators.report import FACTOR, REPORT_ITERATIONS, report
 from linkrank.plans.link_graph import LinkGraph
 from linkrank.sources import stored
@@ -43,37 +46,39 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def rank_folder(out_dir: str, k: int) -> str:
-    return f"{out_dir.rstrip('/')}/ranks/iteration={k}"
-
-
 def run_iterations(spark: SparkSession, edges: DataFrame, n: int, out_dir: str,
                    iterations: int = ITERATIONS, damping: float = DAMPING,
                    sources: DataFrame | None = None, seed: DataFrame | None = None,
                    start: int = 0, resume: bool = True,
-                   adjacency: DataFrame | None = None,
-                   ranked_adjacency_each: bool = False) -> dict[int, DataFrame]:
-    """Iterate ``start+1..iterations`` writing a rank file per iteration.
-
-    With ``resume``, committed rank folders are read instead of recomputed.
-    ``seed`` overrides r_start for the sources (a stored restart point).
-    Returns {k: (title, rank)} read back from the rank files.
+                   adjacency: DataFrame | None = None) -> dict[int, DataFrame]:
+    """Iterate ``start+1..iterations``; return {k: (title, rank)}.
+
+    Each iteration's ranks are committed as parquet under ``state/iteration=k``
+    and the next iteration reads them back. With ``resume``, committed
+    iterations are read instead of recomputed. Afterwards one write produces the
+    text rank file of every iteration (``ranks/iteration=k``) and, given the
+    adjacency, the ranked adjacency file of the last one.
     """
+    base = out_dir.rstrip("/")
     edges_w, sources_n = prepare_graph(edges, n, (), sources)
     ranks = seed if seed is not None else initial_ranks(sources_n)
     out: dict[int, DataFrame] = {}
     for k in range(start + 1, iterations + 1):
-        state = f"{out_dir.rstrip('/')}/state/iteration={k}"
+        state = f"{base}/state/iteration={k}"
         if not (resume and committed(spark, state)):
             rank_step(edges_w, sources_n, ranks, (), damping).write.mode("overwrite").parquet(state)
         ranks = spark.read.parquet(state)
-        folder = rank_folder(out_dir, k)
-        if not (resume and committed(spark, folder)):
-            sinks.write_ranks(ranks, folder)
         out[k] = ranks
-        if adjacency is not None and (ranked_adjacency_each or k == iterations):
-            ranked = adjacency.join(ranks, "title", "inner").select("title", "rank", "links")
-            sinks.write_ranked_adjacency(ranked, f"{out_dir.rstrip('/')}/adjacency_ranked/iteration={k}")
+    if not out:
+        return out
+    all_ranks = ranks_by_iteration(out)
+    (all_ranks.select("iteration", sinks.rank_line(F.col("title"), F.col("rank")).alias("value"))
+     .write.mode("overwrite").partitionBy("iteration").text(f"{base}/ranks"))
+    if adjacency is not None:
+        ranked = adjacency.join(out[iterations], "title", "inner").select("title", "rank", "links")
+        sinks.write_ranked_adjacency(ranked, f"{base}/adjacency_ranked")
+    edges_w.unpersist()
+    sources_n.unpersist()
     return out
 
 
@@ -83,21 +88,24 @@ def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
     """Run everything from framed page records; return the report rows.
 
     ``records`` needs an ``xml`` column; any other columns (such as dump_name and
-    byte_offset) are kept on the quarantined rejects.
+    byte_offset) are kept on the quarantined rejects. Records are parsed once:
+    the parse is persisted (without the XML of good pages) and feeds both the
+    quarantine and the graph.
     """
     spark = records.sparkSession
     base = out_dir.rstrip("/")
-    graph = LinkGraph(records, damping=damping, iterations=iterations)
-
-    rejects_path = f"{base}/rejects"
-    if not (resume and committed(spark, rejects_path)):
-        (graph.parsed.where(F.col("reason").isNotNull())
-         .select(*[c for c in records.columns if c != "xml"], "reason", "xml")
-         .write.mode("overwrite").parquet(rejects_path))
+    extra = [c for c in records.columns if c != "xml"]
 
     adjacency_path = f"{base}/adjacency"
     if not (resume and committed(spark, adjacency_path)):
-        sinks.write_seed_adjacency(graph.adjacency, adjacency_path)
+        parsed = (LinkGraph(records).parsed
+                  .withColumn("xml", F.when(F.col("reason").isNotNull(), F.col("xml")))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        (parsed.where(F.col("reason").isNotNull()).select(*extra, "reason", "xml")
+         .write.mode("overwrite").parquet(f"{base}/rejects"))
+        pages = parsed.where(F.col("reason").isNull()).select("title", "text")
+        sinks.write_seed_adjacency(G.adjacency(G.distinct_edges(G.pages_to_links(pages))), adjacency_path)
+        parsed.unpersist()
     # The stored adjacency is the graph from here on: later stages never re-parse XML.
     stored_adj = stored.read_adjacency_files(spark, adjacency_path).select("title", "links")
     edges = stored_adj.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
@@ -108,12 +116,11 @@ def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
     n = int(stored.read_count_file(spark, count_path).first()["n"])
 
     if n == 0:
-        empty = spark.createDataFrame([], "iteration int, position bigint, title string, rank double")
-        return empty
+        return spark.createDataFrame([], "iteration int, position bigint, title string, rank double")
     ranks = run_iterations(spark, edges, n, base, iterations, damping, resume=resume,
                            adjacency=stored_adj)
-    reported = report(ranks, n, at=at, factor=factor)
-    for k in at:
-        sinks.write_ranks(reported.where(F.col("iteration") == k).orderBy("position"),
-                          f"{base}/reports/iteration={k}")
+    reported = report(ranks, n, at=at, factor=factor).persist(StorageLevel.MEMORY_AND_DISK)
+    (reported.repartition("iteration").sortWithinPartitions("iteration", "position")
+     .select("iteration", sinks.rank_line(F.col("title"), F.col("rank")).alias("value"))
+     .write.mode("overwrite").partitionBy("iteration").text(f"{base}/reports"))
     return reported

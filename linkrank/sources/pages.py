@@ -30,19 +30,22 @@ def parse_records(records: DataFrame, xml_col: str = "xml") -> DataFrame:
     ``redirect_to`` (raw attribute value), ``revisions`` (number of revision
     children) and ``reason`` (null for a page, else 'malformed' or 'incomplete').
     """
-    parsed = F.from_xml(F.col(xml_col), PARSE_SCHEMA, PARSE_OPTIONS)
-    first_text = F.try_element_at(parsed["revision"], F.lit(1))["text"]
-    reason = (F.when(parsed["_corrupt_record"].isNotNull(), F.lit(REASON_MALFORMED))
-              .when(parsed["title"].isNull() | first_text.isNull(), F.lit(REASON_INCOMPLETE)))
+    # The parse is the output of a generator: Catalyst cannot push the reject
+    # filters below it, so each record is parsed exactly once instead of once per
+    # filter conjunct that mentions a parsed field.
+    parsed = F.inline_outer(F.array(F.from_xml(F.col(xml_col), PARSE_SCHEMA, PARSE_OPTIONS)))
+    first = F.try_element_at(F.col("_revision"), F.lit(1))
+    reason = (F.when(F.col("_corrupt_record").isNotNull(), F.lit(REASON_MALFORMED))
+              .when(F.col("_title").isNull() | first["text"].isNull(), F.lit(REASON_INCOMPLETE)))
     return (records
-            .withColumn("_parsed", parsed)
-            .select("*",
-                    trim_blank(F.col("_parsed.title")).alias("title"),
-                    trim_blank(F.try_element_at(F.col("_parsed.revision"), F.lit(1))["text"]).alias("text"),
-                    F.col("_parsed.redirect._title").alias("redirect_to"),
-                    F.coalesce(F.size(F.col("_parsed.revision")), F.lit(0)).alias("revisions"),
-                    reason.alias("reason"))
-            .drop("_parsed"))
+            .select("*", parsed)
+            .withColumnsRenamed({"title": "_title", "redirect": "_redirect", "revision": "_revision"})
+            .select(*records.columns,
+                    trim_blank("_title").alias("title"),
+                    trim_blank(first["text"]).alias("text"),
+                    F.col("_redirect._title").alias("redirect_to"),
+                    F.coalesce(F.size("_revision"), F.lit(0)).alias("revisions"),
+                    reason.alias("reason")))
 
 
 def pages(records: DataFrame, xml_col: str = "xml") -> DataFrame:
