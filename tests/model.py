@@ -65,19 +65,20 @@ class Model:
         self.kept = [(s, d) for s, _, d in self.normalized if reason(s, d) == "kept"]
         self.edges = set(self.kept)
 
-    def ranks(self, iterations=8, damping=0.85, edges=None, sources=None):
+    def ranks(self, iterations=8, damping=0.85, edges=None, sources=None, n=None,
+              initial=None, start=0):
         edges = self.edges if edges is None else edges
         out_links = defaultdict(set)
         for s, d in edges:
             out_links[s].add(d)
         sources = set(out_links) if sources is None else set(sources)
-        n = len(sources)
+        n = len(sources) if n is None else n
         if n == 0:
             return n, {}
         vertices = sources | {d for s, d in edges}
-        r = {u: 1.0 / n for u in sources}
+        r = {u: 1.0 / n for u in sources} if initial is None else dict(initial)
         history = {}
-        for k in range(1, iterations + 1):
+        for k in range(start + 1, iterations + 1):
             total = {v: 0.0 for v in vertices}
             for u in sources:
                 links = out_links.get(u, ())
