@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators.incremental import refresh_ranks
 from linkrank.operators.rank import rank_iterations
 from linkrank.operators.report import report
 from linkrank.plans.catalog import PAGE_EDITS, PAGE_RECORDS, read_table
@@ -66,3 +67,21 @@ def edit_feed_top_pages(spark: SparkSession, folder: str) -> DataFrame:
     n = merged.count()
     ranks = rank_iterations(edges, n)
     return report(ranks, n, at=(8,)).select("position", "title", "rank")
+
+
+def incremental_rank_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """(title, rank, updated): r_8 of the graph updated by the feed, refreshed from the dump's ranks.
+
+    The dump's graph is ranked as a normal run would have left it; the feed's
+    change set (every source it touched) is then propagated through the eight
+    iterations, touching only the neighbourhood of the change.
+    """
+    base = scratch_path(spark, "refresh").rstrip("/")
+    old = LinkGraph(read_table(spark, folder, PAGE_RECORDS))
+    current = _current(spark, folder, f"{base}/current")
+    new_adjacency = feed.merge_adjacency(old.adjacency, current)
+    new_adjacency.write.mode("overwrite").parquet(f"{base}/adjacency")
+    new_adjacency = spark.read.parquet(f"{base}/adjacency")
+    new_edges = new_adjacency.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
+    changed = feed.feed_source(current).select(F.col("src").alias("title")).distinct()
+    return refresh_ranks(old.ranks, old.n, new_adjacency.count(), old.edges, new_edges, changed)
