@@ -123,7 +123,7 @@ def test_approximate_jobs(spark, case):
     assert abs(Q.approx_page_count(spark, folder).first().n - n) <= 0.02 * n
     values = sorted(history[8].values())
     for r in Q.approx_rank_quantiles(spark, folder).collect():
-        positions = [i + 1 for i, v in enumerate(values) if v == r.rank]
+        positions = [i + 1 for i, v in enumerate(values) if abs(v - r.rank) <= 1e-12 * v]
         assert positions and min(abs(p - r.q * len(values)) for p in positions) <= 0.01 * len(values) + 1
     total = len(m.kept)
     counts = Counter(d for _, d in m.kept)
