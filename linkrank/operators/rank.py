@@ -10,10 +10,11 @@ ranks need not sum to one; targets without a page are ranked too.
 
 Physical plan, per iteration:
 
-* The edge table is hash-partitioned on (keys, src) once, with each edge's source
-  degree attached, and persisted. Ranks come out of the previous aggregation
-  hash-partitioned on (keys, title), so the join of ranks to edges needs no
-  exchange on either side after the first iteration.
+* The edge table is split once by source degree and persisted (``PreparedGraph``):
+  ordinary sources' edges are hash-partitioned on (keys, src), so the join with
+  the ranks - which come out of the previous aggregation partitioned on the same
+  key - moves only the rank vector; the few sources with a very large share of
+  all edges are spread evenly and get their ranks by a size-bounded broadcast.
 * Contributions are summed with partial (map-side) aggregation, so a hub that
   receives a large share of all links is combined before the shuffle.
 * Every source adds a zero contribution, so a source nobody links to keeps a row.
@@ -44,55 +45,89 @@ def _with_counts(df: DataFrame, counts: DataFrame | int, keys: Sequence[str]) ->
     return df.join(counts.select(*keys, "n"), list(keys), "inner")
 
 
-def prepare_edges(edges: DataFrame, counts: DataFrame | int, keys: Sequence[str] = ()) -> DataFrame:
-    """Distinct (keys, src, dst) plus the source's degree and the graph's N.
+HOT_SHARE = 4  # a hot source holds more than 1/(HOT_SHARE * partitions) of all edges
+HOT_FLOOR = 10_000  # never call a source with fewer edges than this hot
 
-    The window on (keys, src) both counts the degree and leaves the table
-    hash-partitioned on the join key of every iteration.
+
+class PreparedGraph:
+    """Edges with source degrees and N, split by source degree, plus the sources.
+
+    ``normal`` holds the edges of ordinary sources, hash-partitioned on
+    (keys, src): each iteration joins ranks to it without reshuffling it.
+    ``hot`` holds the edges of sources with more than T edges, spread evenly over
+    all partitions; their ranks reach it by broadcast. At most |E| / T sources
+    can be hot, and T is set from the partition count, so that broadcast has a
+    proven size bound while no task receives a hot source's whole edge list.
     """
-    by_source = Window.partitionBy(*keys, "src")
-    prepared = edges.select(*keys, "src", "dst").withColumn("deg", F.count(F.lit(1)).over(by_source))
-    return _with_counts(prepared, counts, keys)
 
+    def __init__(self, normal: DataFrame, hot: DataFrame, hot_sources: DataFrame, sources: DataFrame,
+                 degrees: DataFrame, has_hot: bool):
+        self.normal = normal
+        self.hot = hot
+        self.hot_sources = hot_sources
+        self.sources = sources
+        self.has_hot = has_hot
+        self._degrees = degrees
 
-def damp(total, n, damping: float):
-    """(1 - d)/N + d * total, in that shape so every engine rounds the same way."""
-    return F.lit(1.0 - damping) / n + F.lit(damping) * total
+    def unpersist(self) -> None:
+        for frame in (self.normal, self.hot, self.hot_sources, self.sources, self._degrees):
+            frame.unpersist()
 
 
 def prepare_graph(edges: DataFrame, counts: DataFrame | int, keys: Sequence[str] = (),
-                  sources: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Persisted (edges with degree and N, sources with N), for graphs with N > 0.
-
-    Without an explicit ``sources``, S is read off the persisted edge table, so
-    the edges' lineage (scans, parsing) runs once.
-    """
-    edges_w = (prepare_edges(edges, counts, keys).where(F.col("n") > 0)
-               .persist(StorageLevel.MEMORY_AND_DISK))
+                  sources: DataFrame | None = None) -> PreparedGraph:
+    """Split and persist the graph for iterating; graphs with N = 0 are dropped."""
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = [*keys, "src"]
+    edges = edges.select(*keys, "src", "dst")
+    # Degrees with map-side partial counts, so a hot source costs one row per task.
+    degrees = edges.groupBy(*keyed).agg(F.count(F.lit(1)).alias("deg")).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = degrees.agg(F.sum("deg").alias("e"), F.max("deg").alias("top")).first()
+    total, top = stats["e"] or 0, stats["top"] or 0
+    threshold = max(HOT_FLOOR, total // (HOT_SHARE * parts))
+    hot_sources = degrees.where(F.col("deg") > threshold).persist(StorageLevel.MEMORY_AND_DISK)
+    normal = (edges.join(F.broadcast(hot_sources.select(*keyed)), keyed, "left_anti")
+              .join(degrees.where(F.col("deg") <= threshold), keyed, "inner"))
+    hot = edges.join(F.broadcast(hot_sources), keyed, "inner").repartition(parts)
+    normal = _with_counts(normal, counts, keys).where(F.col("n") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    hot = _with_counts(hot, counts, keys).where(F.col("n") > 0).persist(StorageLevel.MEMORY_AND_DISK)
     if sources is None:
-        sources_n = edges_w.select(*keys, F.col("src").alias("title"), "n").distinct()
+        sources_n = _with_counts(degrees.select(*keys, F.col("src").alias("title")), counts, keys)
     else:
-        sources_n = _with_counts(sources.select(*keys, "title"), counts, keys).where(F.col("n") > 0)
-    return edges_w, sources_n.persist(StorageLevel.MEMORY_AND_DISK)
+        sources_n = _with_counts(sources.select(*keys, "title"), counts, keys)
+    sources_n = sources_n.where(F.col("n") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    return PreparedGraph(normal, hot, hot_sources.select(*keyed), sources_n, degrees, top > threshold)
 
 
-def initial_ranks(sources_n: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def damp(total, n, damping: float):
+    """(1 - d)/N + d * total, in that shape so every engine rounds the same way."""
+    return F.lit(1.0 - damping) / n + F.lit(damping) * total
+
+
+def initial_ranks(graph: PreparedGraph, keys: Sequence[str] = ()) -> DataFrame:
     """r_0(u) = 1/N for every source."""
-    return sources_n.select(*keys, "title", (F.lit(1.0) / F.col("n")).alias("rank"))
+    return graph.sources.select(*keys, "title", (F.lit(1.0) / F.col("n")).alias("rank"))
 
 
-def rank_step(edges_w: DataFrame, sources: DataFrame, ranks: DataFrame,
-              keys: Sequence[str], damping: float) -> DataFrame:
+def rank_step(graph: PreparedGraph, ranks: DataFrame, keys: Sequence[str], damping: float) -> DataFrame:
     """One iteration: scatter r/deg along every edge, add up per title, damp.
 
-    ``edges_w`` is (keys, src, dst, deg, n), ``sources`` is (keys, title, n) and
     ``ranks`` is (keys, title, rank) over at least every source.
     """
+    keyed = [*keys, "src"]
     src_ranks = ranks.select(*keys, F.col("title").alias("src"), "rank")
-    shares = (edges_w.join(src_ranks, [*keys, "src"], "inner")
-              .select(*keys, F.col("dst").alias("title"),
-                      (F.col("rank") / F.col("deg")).alias("share"), "n"))
-    keep = sources.select(*keys, "title", F.lit(0.0).alias("share"), "n")
+
+    def scatter(edges: DataFrame, by_source: DataFrame) -> DataFrame:
+        return (edges.join(by_source, keyed, "inner")
+                .select(*keys, F.col("dst").alias("title"),
+                        (F.col("rank") / F.col("deg")).alias("share"), "n"))
+
+    keep = graph.sources.select(*keys, "title", F.lit(0.0).alias("share"), "n")
+    shares = scatter(graph.normal, src_ranks)
+    if graph.has_hot:
+        hot_ranks = F.broadcast(src_ranks.join(F.broadcast(graph.hot_sources), keyed, "left_semi"))
+        shares = shares.unionByName(scatter(graph.hot, hot_ranks))
     totals = (shares.unionByName(keep)
               .groupBy(*keys, "title")
               .agg(F.sum("share").alias("total"), F.max("n").alias("n")))
@@ -113,19 +148,22 @@ def rank_iterations(edges: DataFrame, counts: DataFrame | int, keys: Sequence[st
     spark = edges.sparkSession
     if checkpoint_every:
         ensure_checkpoint_dir(spark)
-    edges_w, sources_n = prepare_graph(edges, counts, keys, sources)
+    graph = prepare_graph(edges, counts, keys, sources)
 
     if initial is None:
-        ranks = initial_ranks(sources_n, keys)
+        ranks = initial_ranks(graph, keys)
     else:
         ranks = initial.select(*keys, "title", "rank")
 
     out: dict[int, DataFrame] = {}
     for k in range(start + 1, iterations + 1):
-        ranks = rank_step(edges_w, sources_n, ranks, keys, damping)
+        ranks = rank_step(graph, ranks, keys, damping)
         if checkpoint_every and (k - start) % checkpoint_every == 0:
             ranks = ranks.checkpoint(eager=True)
         out[k] = ranks
+    if checkpoint_every == 1:
+        # Every result now reads from its checkpoint, so the graph's cache can go.
+        graph.unpersist()
     return out
 
 

@@ -60,13 +60,13 @@ def run_iterations(spark: SparkSession, edges: DataFrame, n: int, out_dir: str,
     adjacency, the ranked adjacency file of the last one.
     """
     base = out_dir.rstrip("/")
-    edges_w, sources_n = prepare_graph(edges, n, (), sources)
-    ranks = seed if seed is not None else initial_ranks(sources_n)
+    graph = prepare_graph(edges, n, (), sources)
+    ranks = seed if seed is not None else initial_ranks(graph)
     out: dict[int, DataFrame] = {}
     for k in range(start + 1, iterations + 1):
         state = f"{base}/state/iteration={k}"
         if not (resume and committed(spark, state)):
-            rank_step(edges_w, sources_n, ranks, (), damping).write.mode("overwrite").parquet(state)
+            rank_step(graph, ranks, (), damping).write.mode("overwrite").parquet(state)
         ranks = spark.read.parquet(state)
         out[k] = ranks
     if not out:
@@ -77,8 +77,7 @@ def run_iterations(spark: SparkSession, edges: DataFrame, n: int, out_dir: str,
     if adjacency is not None:
         ranked = adjacency.join(out[iterations], "title", "inner").select("title", "rank", "links")
         sinks.write_ranked_adjacency(ranked, f"{base}/adjacency_ranked")
-    edges_w.unpersist()
-    sources_n.unpersist()
+    graph.unpersist()
     return out
 
 
