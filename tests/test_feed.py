@@ -83,3 +83,35 @@ def test_merge_replaces_touched_sources(spark):
         "title string, page_id bigint, rev_id bigint, ts timestamp, op string, text string")
     merged = {r.title: list(r.links) for r in feed.merge_adjacency(dump, current).collect()}
     assert merged == {"A": ["B"], "B": ["D"], "New_page": ["A"]}
+
+
+def test_feed_graph_jobs_match_model(spark, small):
+    from linkrank.plans import feed_jobs
+    from linkrank.plans.catalog import read_table
+    from tests.model import LINK, Model, reason, report, target, trim
+
+    rows = pq.read_table(table_path(small, "page_edits")).to_pylist()
+    current = expected_current(rows)
+    live = {}
+    for title, (_, op, text) in current.items():
+        src = trim(title).replace(" ", "_")
+        if op == "delete":
+            live.setdefault(src, set())
+            continue
+        links = {target(raw) for raw in LINK.findall(text)}
+        live.setdefault(src, set()).update(d for d in links if reason(src, d) == "kept")
+    feed_adj = {s: sorted(ls, key=lambda x: x.encode()) for s, ls in live.items() if ls}
+    got = {r.title: list(r.links) for r in feed_jobs.edit_feed_adjacency(spark, small).collect()}
+    assert got == feed_adj
+    m = Model([r.xml for r in read_table(spark, small, "page_records").collect()])
+    dump = {}
+    for s, d in m.edges:
+        dump.setdefault(s, set()).add(d)
+    merged = {s: ls for s, ls in dump.items() if s not in live}
+    merged.update({s: set(ls) for s, ls in feed_adj.items()})
+    got = {r.title: set(r.links) for r in feed_jobs.merged_adjacency(spark, small).collect()}
+    assert got == merged
+    edges = {(s, d) for s, ls in merged.items() for d in ls}
+    n, history = Model([]).ranks(edges=edges)
+    expected = [(p, t) for k, p, t, _ in report(history, n, at=(8,))]
+    assert sorted((r.position, r.title) for r in feed_jobs.edit_feed_top_pages(spark, small).collect()) == expected
