@@ -110,10 +110,11 @@ def initial_ranks(graph: PreparedGraph, keys: Sequence[str] = ()) -> DataFrame:
     return graph.sources.select(*keys, "title", (F.lit(1.0) / F.col("n")).alias("rank"))
 
 
-def rank_step(graph: PreparedGraph, ranks: DataFrame, keys: Sequence[str], damping: float) -> DataFrame:
-    """One iteration: scatter r/deg along every edge, add up per title, damp.
+def contributions(graph: PreparedGraph, ranks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, title, total, n): the rank every title of V receives, r/deg along each edge.
 
-    ``ranks`` is (keys, title, rank) over at least every source.
+    Every source also adds a zero share, so a source nobody links to keeps a row
+    with total 0. ``ranks`` is (keys, title, rank) over at least every source.
     """
     keyed = [*keys, "src"]
     src_ranks = ranks.select(*keys, F.col("title").alias("src"), "rank")
@@ -128,9 +129,14 @@ def rank_step(graph: PreparedGraph, ranks: DataFrame, keys: Sequence[str], dampi
     if graph.has_hot:
         hot_ranks = F.broadcast(src_ranks.join(F.broadcast(graph.hot_sources), keyed, "left_semi"))
         shares = shares.unionByName(scatter(graph.hot, hot_ranks))
-    totals = (shares.unionByName(keep)
-              .groupBy(*keys, "title")
-              .agg(F.sum("share").alias("total"), F.max("n").alias("n")))
+    return (shares.unionByName(keep)
+            .groupBy(*keys, "title")
+            .agg(F.sum("share").alias("total"), F.max("n").alias("n")))
+
+
+def rank_step(graph: PreparedGraph, ranks: DataFrame, keys: Sequence[str], damping: float) -> DataFrame:
+    """One iteration: the contributions, damped: (1 - d)/N + d * total."""
+    totals = contributions(graph, ranks, keys)
     return totals.select(*keys, "title", damp(F.col("total"), F.col("n"), damping).alias("rank"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +59,16 @@ class LinkGraph:
 
     @cached_property
     def edges(self) -> DataFrame:
-        """E: distinct (src, dst)."""
-        return G.distinct_edges(self.kept)
+        """E: distinct (src, dst), persisted: N, the degrees and the iteration all read it.
+
+        Spark's cache is keyed by plan, so graphs built over the same records share
+        one copy; ``release`` drops it.
+        """
+        return G.distinct_edges(self.kept).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Drop the cached edge set (results stay correct; they recompute on use)."""
+        self.edges.unpersist()
 
     @cached_property
     def n(self) -> int:

@@ -15,6 +15,7 @@ from linkrank.functions.links import REASON_KEPT
 from linkrank.functions.text import namespace_prefix, underscore
 from linkrank.operators import graph as G
 from linkrank.operators.positions import round_significant, with_positions
+from linkrank.operators import rank as R
 from linkrank.operators.rank import ranks_by_iteration
 from linkrank.operators.report import report, top_k
 from linkrank.plans.catalog import PAGE_RECORDS, read_table
@@ -168,6 +169,19 @@ def namespace_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- ranks --------------------------------------------------------------------
 
+def initial_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """(title, rank): the seed rank 1/N of every source."""
+    g = record_graph(spark, folder)
+    return R.initial_ranks(R.prepare_graph(g.edges, g.n)).select("title", "rank")
+
+
+def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """(title, total): rank each title of V receives in the first iteration, before damping."""
+    g = record_graph(spark, folder)
+    graph = R.prepare_graph(g.edges, g.n)
+    return R.contributions(graph, R.initial_ranks(graph)).select("title", "total")
+
+
 def ranks_all_iterations(spark: SparkSession, folder: str) -> DataFrame:
     """(iteration, title, rank) for iterations 1..8."""
     return ranks_by_iteration(record_graph(spark, folder).ranks)

@@ -70,3 +70,14 @@ def test_rank_laws(spark, case):
         titles, total = mass[k]
         prev_sources = sum(ranks[(k - 1, s)] for s in sources)
         assert total == pytest.approx(0.15 * titles / n + 0.85 * prev_sources, rel=1e-9)
+
+
+def test_seed_and_contributions(spark, case):
+    folder, m = case
+    n, history = m.ranks()
+    seeds = {r.title: r.rank for r in Q.initial_ranks(spark, folder).collect()}
+    assert seeds == {s: 1.0 / n for s, _ in m.edges}
+    totals = {r.title: r.total for r in Q.rank_contributions(spark, folder).collect()}
+    assert totals.keys() == history[1].keys()
+    for t, total in totals.items():
+        assert 0.15 / n + 0.85 * total == pytest.approx(history[1][t], rel=1e-12)
