@@ -3,7 +3,8 @@
 Lines are composed with ``concat``/``array_join`` (no CSV writer, which would
 quote titles holding '"'), and written as directories of part files. A sorted
 file is a global sort: Spark range-partitions on the title and the part files,
-taken in name order, are in title byte order.
+taken in name order, are in title byte order. A write never removes existing
+output unless the caller passes ``replace=True``.
 """
 
 from __future__ import annotations
@@ -37,33 +38,38 @@ def count_line(n: Column) -> Column:
 
 
 def write_lines(df: DataFrame, line: Column, path: str, sort_by: str | None = None,
-                single_file: bool = False) -> None:
-    """Write one text line per row to ``path``, replacing earlier output there."""
+                single_file: bool = False, replace: bool = False) -> None:
+    """Write one text line per row to ``path``.
+
+    The write fails if ``path`` exists, unless the caller asks to ``replace`` the
+    earlier output there.
+    """
     out = df
     if sort_by:
         out = out.orderBy(F.col(sort_by).asc())
     out = out.select(line.alias("value"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
-def write_seed_adjacency(adjacency: DataFrame, path: str) -> None:
+def write_seed_adjacency(adjacency: DataFrame, path: str, replace: bool = False) -> None:
     """The first adjacency file, one line per source in title byte order."""
-    write_lines(adjacency, seed_adjacency_line(F.col("title"), F.col("links")), path, sort_by="title")
+    write_lines(adjacency, seed_adjacency_line(F.col("title"), F.col("links")), path, sort_by="title",
+                replace=replace)
 
 
-def write_ranked_adjacency(ranked: DataFrame, path: str) -> None:
+def write_ranked_adjacency(ranked: DataFrame, path: str, replace: bool = False) -> None:
     """An adjacency file after an iteration, one line per source in title byte order."""
     write_lines(ranked, ranked_adjacency_line(F.col("title"), F.col("rank"), F.col("links")),
-                path, sort_by="title")
+                path, sort_by="title", replace=replace)
 
 
-def write_ranks(ranks: DataFrame, path: str) -> None:
-    """A rank file: title tab rank per row."""
-    write_lines(ranks, rank_line(F.col("title"), F.col("rank")), path)
+def write_ranks(ranks: DataFrame, path: str, replace: bool = False) -> None:
+    """A rank file: title tab rank per row; ``replace`` swaps out earlier output there."""
+    write_lines(ranks, rank_line(F.col("title"), F.col("rank")), path, replace=replace)
 
 
-def write_count(counts: DataFrame, path: str) -> None:
+def write_count(counts: DataFrame, path: str, replace: bool = False) -> None:
     """A count file: one 'N=' tab n line per row (one row for one graph)."""
-    write_lines(counts, count_line(F.col("n")), path, single_file=True)
+    write_lines(counts, count_line(F.col("n")), path, single_file=True, replace=replace)

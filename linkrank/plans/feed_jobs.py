@@ -51,7 +51,7 @@ def _merged(spark: SparkSession, folder: str, out_dir: str | None = None) -> Dat
     base = (out_dir or scratch_path(spark, "merged-adjacency")).rstrip("/")
     dump = LinkGraph(read_table(spark, folder, PAGE_RECORDS)).adjacency
     merged = feed.merge_adjacency(dump, _current(spark, folder, f"{base}/current"))
-    merged.write.mode("overwrite").parquet(f"{base}/adjacency")
+    merged.write.parquet(f"{base}/adjacency")
     return spark.read.parquet(f"{base}/adjacency")
 
 
@@ -80,7 +80,7 @@ def incremental_rank_refresh(spark: SparkSession, folder: str) -> DataFrame:
     old = LinkGraph(read_table(spark, folder, PAGE_RECORDS))
     current = _current(spark, folder, f"{base}/current")
     new_adjacency = feed.merge_adjacency(old.adjacency, current)
-    new_adjacency.write.mode("overwrite").parquet(f"{base}/adjacency")
+    new_adjacency.write.parquet(f"{base}/adjacency")
     new_adjacency = spark.read.parquet(f"{base}/adjacency")
     new_edges = new_adjacency.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
     changed = feed.feed_source(current).select(F.col("src").alias("title")).distinct()

@@ -29,7 +29,7 @@ def dump_to_adjacency(spark: SparkSession, folder: str, out_dir: str | None = No
     graph = LinkGraph(read_table(spark, folder, PAGE_RECORDS))
     (graph.parsed.where(F.col("reason").isNotNull())
      .select("dump_name", "byte_offset", "reason", "xml")
-     .write.mode("overwrite").parquet(f"{out}/rejects"))
+     .write.parquet(f"{out}/rejects"))
     sinks.write_seed_adjacency(graph.adjacency, f"{out}/adjacency")
     written = stored.read_adjacency_files(spark, f"{out}/adjacency")
     return written.select("title", F.size("links").alias("out_degree"), "links")

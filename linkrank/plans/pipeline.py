@@ -13,11 +13,14 @@ Output folder layout (each a directory of part files)::
 Each iteration's ranks are also written as parquet under ``state/iteration=k``;
 the next iteration reads them back, which cuts lineage (a lost executor replays
 at most one iteration), and a stopped run resumes from the last iteration whose
-write committed (Spark's ``_SUCCESS`` marker) instead of starting over.
+write committed (Spark's ``_SUCCESS`` marker) instead of starting over. Nothing
+existing is ever removed: a step left half-written by a stopped run is redone in
+a new attempt folder beside it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -46,6 +49,29 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def resolve_step(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """(where a resumable step writes - None when done, where its result is read).
+
+    A committed folder is reused and a fresh path is written directly. A folder
+    left uncommitted by a stopped run is never removed: the step writes a new
+    attempt folder beside it (``<path>.attempt-<id>``), and a committed attempt
+    from an earlier restart is reused.
+    """
+    if committed(spark, path):
+        return None, path
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.attempt-*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().toString()
+        if committed(spark, attempt):
+            return None, attempt
+    if not path_exists(spark, path):
+        return path, path
+    fresh = f"{path.rstrip('/')}.attempt-{uuid.uuid4().hex}"
+    return fresh, fresh
+
+
 def run_iterations(spark: SparkSession, edges: DataFrame, n: int, out_dir: str,
                    iterations: int = ITERATIONS, damping: float = DAMPING,
                    sources: DataFrame | None = None, seed: DataFrame | None = None,
@@ -64,19 +90,22 @@ def run_iterations(spark: SparkSession, edges: DataFrame, n: int, out_dir: str,
     ranks = seed if seed is not None else initial_ranks(graph)
     out: dict[int, DataFrame] = {}
     for k in range(start + 1, iterations + 1):
-        state = f"{base}/state/iteration={k}"
-        if not (resume and committed(spark, state)):
-            rank_step(graph, ranks, (), damping).write.mode("overwrite").parquet(state)
+        target, state = _step(spark, f"{base}/state/iteration={k}", resume)
+        if target:
+            rank_step(graph, ranks, (), damping).write.parquet(target)
         ranks = spark.read.parquet(state)
         out[k] = ranks
     if not out:
         return out
-    all_ranks = ranks_by_iteration(out)
-    (all_ranks.select("iteration", sinks.rank_line(F.col("title"), F.col("rank")).alias("value"))
-     .write.mode("overwrite").partitionBy("iteration").text(f"{base}/ranks"))
-    if adjacency is not None:
+    target, _ = _step(spark, f"{base}/ranks", resume)
+    if target:
+        (ranks_by_iteration(out)
+         .select("iteration", sinks.rank_line(F.col("title"), F.col("rank")).alias("value"))
+         .write.partitionBy("iteration").text(target))
+    target, _ = _step(spark, f"{base}/adjacency_ranked", resume)
+    if adjacency is not None and target:
         ranked = adjacency.join(out[iterations], "title", "inner").select("title", "rank", "links")
-        sinks.write_ranked_adjacency(ranked, f"{base}/adjacency_ranked")
+        sinks.write_ranked_adjacency(ranked, target)
     graph.unpersist()
     return out
 
@@ -95,23 +124,24 @@ def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
     base = out_dir.rstrip("/")
     extra = [c for c in records.columns if c != "xml"]
 
-    adjacency_path = f"{base}/adjacency"
-    if not (resume and committed(spark, adjacency_path)):
+    adjacency_target, adjacency_path = _step(spark, f"{base}/adjacency", resume)
+    if adjacency_target:
         parsed = (LinkGraph(records).parsed
                   .withColumn("xml", F.when(F.col("reason").isNotNull(), F.col("xml")))
                   .persist(StorageLevel.MEMORY_AND_DISK))
-        (parsed.where(F.col("reason").isNotNull()).select(*extra, "reason", "xml")
-         .write.mode("overwrite").parquet(f"{base}/rejects"))
+        target, _ = _step(spark, f"{base}/rejects", resume)
+        if target:
+            parsed.where(F.col("reason").isNotNull()).select(*extra, "reason", "xml").write.parquet(target)
         pages = parsed.where(F.col("reason").isNull()).select("title", "text")
-        sinks.write_seed_adjacency(G.adjacency(G.distinct_edges(G.pages_to_links(pages))), adjacency_path)
+        sinks.write_seed_adjacency(G.adjacency(G.distinct_edges(G.pages_to_links(pages))), adjacency_target)
         parsed.unpersist()
     # The stored adjacency is the graph from here on: later stages never re-parse XML.
     stored_adj = stored.read_adjacency_files(spark, adjacency_path).select("title", "links")
     edges = stored_adj.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
 
-    count_path = f"{base}/count"
-    if not (resume and committed(spark, count_path)):
-        sinks.write_count(G.page_count(edges), count_path)
+    count_target, count_path = _step(spark, f"{base}/count", resume)
+    if count_target:
+        sinks.write_count(G.page_count(edges), count_target)
     n = int(stored.read_count_file(spark, count_path).first()["n"])
 
     if n == 0:
@@ -119,7 +149,19 @@ def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
     ranks = run_iterations(spark, edges, n, base, iterations, damping, resume=resume,
                            adjacency=stored_adj)
     reported = report(ranks, n, at=at, factor=factor).persist(StorageLevel.MEMORY_AND_DISK)
-    (reported.repartition("iteration").sortWithinPartitions("iteration", "position")
-     .select("iteration", sinks.rank_line(F.col("title"), F.col("rank")).alias("value"))
-     .write.mode("overwrite").partitionBy("iteration").text(f"{base}/reports"))
+    target, _ = _step(spark, f"{base}/reports", resume)
+    if target:
+        (reported.repartition("iteration").sortWithinPartitions("iteration", "position")
+         .select("iteration", sinks.rank_line(F.col("title"), F.col("rank")).alias("value"))
+         .write.partitionBy("iteration").text(target))
     return reported
+
+
+def _step(spark: SparkSession, path: str, resume: bool) -> tuple[str | None, str]:
+    """``resolve_step``, or always a fresh attempt when not resuming."""
+    if resume:
+        return resolve_step(spark, path)
+    if not path_exists(spark, path):
+        return path, path
+    fresh = f"{path.rstrip('/')}.attempt-{uuid.uuid4().hex}"
+    return fresh, fresh

@@ -10,8 +10,9 @@
   keyed by title. A streaming aggregation keeps, per title, the counted revision
   with the greatest (ts, rev_id) - an order-independent maximum, so lateness,
   batch sizes and redeliveries do not matter. Each micro-batch writes only the
-  titles it changed, into its own folder (rewritten whole on replay, hence
-  idempotent); ``current_revisions`` reads the newest row per title.
+  titles it changed, into its own folder (a replayed batch writes a second
+  attempt folder, which cannot change a maximum); ``current_revisions`` reads the
+  newest row per title.
 * ``feed_adjacency`` and ``merge_adjacency``: the graph of the current revisions
   and its merge into a dump's adjacency table.
 
@@ -22,6 +23,8 @@ feed; a long-running job passes another trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +88,9 @@ def track_current_revisions(spark: SparkSession, source: str, table: str, checkp
     latest = latest_per_title(read_feed(spark, source, files_per_batch, base_path))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        # A replayed batch lands in its own attempt folder; readers take the
+        # newest row per title, so a repeated attempt changes nothing.
+        batch.write.parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -94,7 +99,7 @@ def track_current_revisions(spark: SparkSession, source: str, table: str, checkp
 
 def current_revisions(spark: SparkSession, table: str) -> DataFrame:
     """The current-revision table: the newest upserted row per title."""
-    rows = spark.read.parquet(table)
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(table)
     best = F.max(F.struct("ts", "rev_id", "page_id", "op", "text")).alias("best")
     return (rows.groupBy("title").agg(best)
             .select("title", "best.page_id", "best.rev_id", "best.ts", "best.op", "best.text"))

@@ -76,3 +76,15 @@ def test_empty_graph_gives_empty_typed_results(spark):
     got = run_from_records(records, tempfile.mkdtemp(prefix="linkrank-empty-"))
     assert got.count() == 0
     assert got.columns == ["iteration", "position", "title", "rank"]
+
+
+def test_half_written_step_is_redone_beside_it(spark, small):
+    records = read_table(spark, small, "page_records")
+    out = tempfile.mkdtemp(prefix="linkrank-partial-")
+    # A folder without a commit marker, as a stopped run leaves it.
+    os.makedirs(f"{out}/state/iteration=1")
+    open(f"{out}/state/iteration=1/part-00000-left-over.txt", "w").close()
+    got = run_from_records(records, out)
+    assert os.path.exists(f"{out}/state/iteration=1/part-00000-left-over.txt")
+    fresh = run_from_records(records, tempfile.mkdtemp(prefix="linkrank-clean-"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, fresh.collect()))
