@@ -61,7 +61,7 @@ def edge_table_report(spark: SparkSession, folder: str) -> DataFrame:
     return report(g.ranks, g.n).select("iteration", "position", "title", "rank")
 
 
-# Reference SQL over the table ``link_edges``: what the jobs above return.
+# What the jobs above return, stated in SQL over the table ``link_edges``.
 _EDGES_SQL = "SELECT DISTINCT src, dst FROM link_edges WHERE dst IS NOT NULL AND dst <> ''"
 
 EDGE_TABLE_ADJACENCY_SQL = f"""

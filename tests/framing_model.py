@@ -1,4 +1,4 @@
-"""Sequential reference scan for the record framing rule, used only by tests."""
+"""A plain left-to-right scan implementing the record framing rule, used only by tests."""
 
 from __future__ import annotations
 
