@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import graph as G
@@ -25,7 +26,8 @@ class EdgeTableGraph:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return G.edge_table_edges(self.table)
+        """Distinct usable pairs, persisted: N, the degrees and the iteration all read it."""
+        return G.edge_table_edges(self.table).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def n(self) -> int:

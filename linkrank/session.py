@@ -33,6 +33,10 @@ def build_session(master: str | None = None, app_name: str = "linkrank",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (revision dedup keys, current revision per title) grows
+        # with the feed; RocksDB keeps it off the JVM heap and on local disk.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
