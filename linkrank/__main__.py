@@ -30,7 +30,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session()
-    records = frame_files(spark, args.dumps) if args.dumps else spark.read.parquet(args.records)
+    if args.dumps:
+        records = frame_files(spark, args.dumps).withColumnRenamed("start", "byte_offset")
+    else:
+        records = spark.read.parquet(args.records)
     at = tuple(int(k) for k in args.report_at.split(","))
     reported = run_from_records(records, args.out, damping=args.damping, iterations=args.iterations,
                                 at=at, factor=args.factor)
