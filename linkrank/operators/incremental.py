@@ -42,10 +42,19 @@ def refresh_ranks(old_ranks: dict[int, DataFrame], old_n: int, new_n: int,
     ``old_edges`` and ``new_edges`` are distinct (src, dst); ``changed`` lists
     (title) of every source whose links may differ (a superset is fine).
     """
+    return refresh_iterations(old_ranks, old_n, new_n, old_edges, new_edges, changed,
+                              iterations, damping)[iterations]
+
+
+def refresh_iterations(old_ranks: dict[int, DataFrame], old_n: int, new_n: int,
+                       old_edges: DataFrame, new_edges: DataFrame, changed: DataFrame,
+                       iterations: int = ITERATIONS, damping: float = DAMPING) -> dict[int, DataFrame]:
+    """{k: (title, rank, updated)} for k = 1..iterations of the new graph; see ``refresh_ranks``."""
     spark = new_edges.sparkSession
     ensure_checkpoint_dir(spark)
     if new_n == 0:
-        return spark.createDataFrame([], "title string, rank double, updated boolean")
+        empty = spark.createDataFrame([], "title string, rank double, updated boolean")
+        return {k: empty for k in range(1, iterations + 1)}
     scale = (old_n / new_n) if old_n else 0.0
     inv = 1.0 / new_n
     c = changed.select(F.col("title").alias("src")).distinct()
@@ -84,6 +93,7 @@ def refresh_ranks(old_ranks: dict[int, DataFrame], old_n: int, new_n: int,
                 .select("title", (F.col("rank") * F.lit(scale)).alias("o")))
 
     d = F.lit(damping)
+    corrections = {}
     for k in range(1, iterations + 1):
         o_prev = old_on_changed(k - 1)
         spread = (new_w.join(e.withColumnRenamed("title", "src"), "src")
@@ -95,15 +105,20 @@ def refresh_ranks(old_ranks: dict[int, DataFrame], old_n: int, new_n: int,
         e = (spread.unionByName(gained).unionByName(lost).unionByName(base)
              .groupBy("title").agg(F.sum("e").alias("e"))
              .checkpoint(eager=True))
+        corrections[k] = e
 
     # V' membership: as flagged for the candidates, unchanged (old V) elsewhere.
-    scaled = old_ranks[iterations].select("title", (F.col("rank") * F.lit(scale)).alias("o"))
-    merged = (scaled.join(e, "title", "full_outer")
-              .join(flags.select("title", "now"), "title", "left"))
-    keep = F.when(F.col("now").isNotNull(), F.col("now") > 0).otherwise(F.col("o").isNotNull())
-    return (merged.where(keep)
-            .select("title", (F.coalesce("o", F.lit(0.0)) + F.coalesce("e", F.lit(0.0))).alias("rank"),
-                    (F.col("e").isNotNull() | F.lit(scale != 1.0)).alias("updated")))
+    now = flags.select("title", "now")
+
+    def merged(k: int) -> DataFrame:
+        scaled = old_ranks[k].select("title", (F.col("rank") * F.lit(scale)).alias("o"))
+        both = scaled.join(corrections[k], "title", "full_outer").join(now, "title", "left")
+        keep = F.when(F.col("now").isNotNull(), F.col("now") > 0).otherwise(F.col("o").isNotNull())
+        return (both.where(keep)
+                .select("title", (F.coalesce("o", F.lit(0.0)) + F.coalesce("e", F.lit(0.0))).alias("rank"),
+                        (F.col("e").isNotNull() | F.lit(scale != 1.0)).alias("updated")))
+
+    return {k: merged(k) for k in range(1, iterations + 1)}
 
 
 def changed_sources(old_adjacency: DataFrame, new_adjacency: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.incremental import refresh_ranks
 from linkrank.operators.rank import rank_iterations
 from linkrank.operators.report import report
 from linkrank.plans.catalog import PAGE_EDITS, PAGE_RECORDS, read_table
 from linkrank.plans.link_graph import LinkGraph
 from linkrank.session import scratch_path
-from linkrank.streaming import feed
+from linkrank.streaming import feed, rank_refresh
 
 
 def _feed_path(folder: str) -> str:
@@ -70,18 +69,14 @@ def edit_feed_top_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_rank_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """(title, rank, updated): r_8 of the graph updated by the feed, refreshed from the dump's ranks.
+    """(title, rank): r_8 kept current while the revision feed streams in.
 
-    The dump's graph is ranked as a normal run would have left it; the feed's
-    change set (every source it touched) is then propagated through the eight
-    iterations, touching only the neighbourhood of the change.
+    The dump's graph is ranked once (version 0 of the rank state); each
+    micro-batch of the feed then refreshes all eight iterations' ranks from the
+    previous version, walking only the neighbourhood of the sources it changed.
     """
-    base = scratch_path(spark, "refresh").rstrip("/")
-    old = LinkGraph(read_table(spark, folder, PAGE_RECORDS))
-    current = _current(spark, folder, f"{base}/current")
-    new_adjacency = feed.merge_adjacency(old.adjacency, current)
-    new_adjacency.write.parquet(f"{base}/adjacency")
-    new_adjacency = spark.read.parquet(f"{base}/adjacency")
-    new_edges = new_adjacency.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
-    changed = feed.feed_source(current).select(F.col("src").alias("title")).distinct()
-    return refresh_ranks(old.ranks, old.n, new_adjacency.count(), old.edges, new_edges, changed)
+    base = scratch_path(spark, "rank-refresh").rstrip("/")
+    dump = LinkGraph(read_table(spark, folder, PAGE_RECORDS)).adjacency
+    rank_refresh.seed_state(spark, dump, f"{base}/state")
+    rank_refresh.keep_ranks_current(spark, _feed_path(folder), f"{base}/state", f"{base}/checkpoint")
+    return rank_refresh.latest_ranks(spark, f"{base}/state")

@@ -55,3 +55,38 @@ def test_feed_refresh_matches_full_rank(spark, small):
     for t, v in expected.items():
         assert got[t] == pytest.approx(v, rel=1e-9, abs=1e-15)
 
+
+
+def test_streaming_refresh_across_batches_and_restarts(spark, small):
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from linkrank.plans.catalog import read_table, table_path
+    from linkrank.plans.link_graph import LinkGraph
+    from linkrank.streaming import feed, rank_refresh
+
+    table = pq.read_table(table_path(small, "page_edits"))
+    source, later = tempfile.mkdtemp(prefix="linkrank-feed-"), tempfile.mkdtemp(prefix="linkrank-later-")
+    step = -(-table.num_rows // 4)
+    for i in range(4):
+        target = source if i < 2 else later
+        pq.write_table(table.slice(i * step, step), os.path.join(target, f"part-{i:04d}.parquet"))
+    base = tempfile.mkdtemp(prefix="linkrank-refresh-")
+    dump = LinkGraph(read_table(spark, small, "page_records")).adjacency
+    rank_refresh.seed_state(spark, dump, f"{base}/state")
+    rank_refresh.keep_ranks_current(spark, source, f"{base}/state", f"{base}/ckpt", files_per_batch=1)
+    for name in sorted(os.listdir(later)):
+        os.rename(os.path.join(later, name), os.path.join(source, name))
+    rank_refresh.keep_ranks_current(spark, source, f"{base}/state", f"{base}/ckpt", files_per_batch=1)
+    got = {r.title: r.rank for r in rank_refresh.latest_ranks(spark, f"{base}/state").collect()}
+
+    current_dir = tempfile.mkdtemp(prefix="linkrank-current-")
+    feed.track_current_revisions(spark, source, f"{current_dir}/t", f"{current_dir}/c")
+    merged = feed.merge_adjacency(dump, feed.current_revisions(spark, f"{current_dir}/t"))
+    edges = merged.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
+    expected = {r.title: r.rank for r in rank_iterations(edges, merged.count())[8].collect()}
+    assert got.keys() == expected.keys()
+    for t, v in expected.items():
+        assert got[t] == pytest.approx(v, rel=1e-9, abs=1e-15)
