@@ -90,7 +90,10 @@ def prepare_graph(edges: DataFrame, counts: DataFrame | int, keys: Sequence[str]
     normal = (edges.join(F.broadcast(hot_sources.select(*keyed)), keyed, "left_anti")
               .join(degrees.where(F.col("deg") <= threshold), keyed, "inner"))
     hot = edges.join(F.broadcast(hot_sources), keyed, "inner").repartition(parts)
-    normal = _with_counts(normal, counts, keys).where(F.col("n") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    # An explicit hash partitioning on the join key, fixed before caching, so every
+    # iteration's join finds the edges already in place.
+    normal = (_with_counts(normal, counts, keys).where(F.col("n") > 0)
+              .repartition(parts, *keyed).persist(StorageLevel.MEMORY_AND_DISK))
     hot = _with_counts(hot, counts, keys).where(F.col("n") > 0).persist(StorageLevel.MEMORY_AND_DISK)
     if sources is None:
         sources_n = _with_counts(degrees.select(*keys, F.col("src").alias("title")), counts, keys)
@@ -125,7 +128,9 @@ def contributions(graph: PreparedGraph, ranks: DataFrame, keys: Sequence[str] =
                         (F.col("rank") / F.col("deg")).alias("share"), "n"))
 
     keep = graph.sources.select(*keys, "title", F.lit(0.0).alias("share"), "n")
-    shares = scatter(graph.normal, src_ranks)
+    # A partitioned hash join: the edge table stays where it is and each task
+    # builds a hash table from its slice of the rank vector, at any size.
+    shares = scatter(graph.normal, src_ranks.hint("shuffle_hash"))
     if graph.has_hot:
         hot_ranks = F.broadcast(src_ranks.join(F.broadcast(graph.hot_sources), keyed, "left_semi"))
         shares = shares.unionByName(scatter(graph.hot, hot_ranks))
