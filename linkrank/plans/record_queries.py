@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from linkrank.functions.links import REASON_KEPT
 from linkrank.functions.text import namespace_prefix, underscore
 from linkrank.operators import graph as G
-from linkrank.operators.positions import round_significant, with_positions
 from linkrank.operators import rank as R
 from linkrank.operators.rank import ranks_by_iteration
 from linkrank.operators.report import report, top_k
