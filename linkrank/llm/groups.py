@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 BLOCK = 2048
 
 
-def in_blocks(members: DataFrame, key: str, member: str, size: str, block: int = BLOCK) -> DataFrame:
+def in_blocks(members: DataFrame, member: str, size: str, block: int = BLOCK) -> DataFrame:
     """Split large groups so that every two members meet in exactly one pair of blocks.
 
     Adds `block` (the member's own), `low` and `high` (the pair of blocks); a group of up to

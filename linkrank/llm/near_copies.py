@@ -231,7 +231,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     labelled = (met.join(joined, "id", "left")
                 .select("key", "size", "id", F.coalesce("component_id", "id").alias("component_id")))
     split = labelled.groupBy("key").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).filter("x != y")
-    apart = in_blocks(labelled.join(split.select("key"), "key", "left_semi"), "key", "id", "size")
+    apart = in_blocks(labelled.join(split.select("key"), "key", "left_semi"), "id", "size")
 
     def by_block(members: DataFrame) -> DataFrame:
         return members.repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS)

@@ -3,10 +3,50 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linkrank.llm.line_repeats import drop_repeated_lines
 from linkrank.llm.near_copies import near_copy_groups
+from linkrank.llm.sharding import assign_shards
+from linkrank.llm.url_rules import judge_urls, rule_table
+from linkrank.llm.vector_copies import near_vectors
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share 85% of their three-word shingles, grouped; one of each group is kept."""
     return near_copy_groups(spark.read.parquet(f"{folder}/documents.parquet"), width=3, percent=85)
+
+
+def shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents shuffled into 24 shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(rows, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share."""
+    kept = drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL judged by the allow and block rules."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
+def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked at a cosine of 0.95 or more, grouped; one of each group is kept."""
+    return near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
