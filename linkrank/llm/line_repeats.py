@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.session import ensure_checkpoint_dir
+
 _BLANKS = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -37,12 +39,14 @@ def repeated_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str
     64 * w + i. Documents without such lines have no row. Keys shorter than `min_chars` code
     points never count.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keys = F.transform(line_keys(text), lambda key: F.when(F.length(key) >= min_chars, F.xxhash64(key)))
     lines = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(keys).alias("at", "line"))
              .filter("line is not null")
              .select("line", "id", "text_hash", F.expr("int(at div 64)").alias("word"),
-                     F.expr("shiftleft(1L, int(at % 64))").alias("bit")))
+                     F.expr("shiftleft(1L, int(at % 64))").alias("bit"))
+             .checkpoint())  # range partitioning reads its input twice, and texts should be cut up once
     occurrences = (lines.repartitionByRange("line", "id", "text_hash")
                    .groupBy("line", "id", "text_hash", "word").agg(F.bit_or("bit").alias("bits")))
     firsts = occurrences.groupBy("line", "id", "text_hash").agg(F.min("word").alias("first"))
