@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 NEVER = float("-inf")
-#: Encodings of words that a task remembers; it starts afresh when they are too many.
-REMEMBERED = 400_000
+#: Words, and pairs of pieces, that a task remembers; then it starts afresh, keeping the last ones at hand.
+REMEMBERED = 250_000
 LONG_WORD = 64
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -42,8 +43,8 @@ class PieceCoder:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = self.model.get_piece_size()
         self.unknown = self.model.unk_id()
-        self.ids, self.scores, self.bytes = {}, {}, {}
-        self.text = [b""] * size
+        self.scores, self.bytes = {}, {}
+        self.pieces, self.text = [""] * size, [b""] * size
         for i in range(size):
             piece = self.model.id_to_piece(i)
             if self.model.is_byte(i):
@@ -52,62 +53,93 @@ class PieceCoder:
             elif self.model.is_unknown(i):
                 self.text[i] = " ⁇ ".encode()
             elif not self.model.is_control(i) and not self.model.is_unused(i):
-                self.ids[piece], self.scores[piece] = i, self.model.get_score(i)
+                self.pieces[i], self.scores[piece] = piece, self.model.get_score(i)
                 self.text[i] = piece.replace(SPACE, " ").encode()
-        self.longest = max(map(len, self.ids), default=1)
-        real = sorted((s for s in self.scores.values() if s > -1e6), reverse=True)
-        self.merges = all(float(s).is_integer() for s in real)  # byte-pair models score pieces by rank
+        self.longest = max(map(len, self.pieces), default=1)
+        real = [score for score in self.scores.values() if score > -1e6]
+        self.merges = all(float(score).is_integer() for score in real)  # byte-pair models score pieces by rank
         self.lowest = min(real, default=0.0) - 10.0
-        self.beginnings = {piece[:n] for piece in self.ids for n in range(2, len(piece) + 1)}
         #: Characters that follow each other in some piece; between any others, all paths meet.
-        self.inner = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        self.word_cuts = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        self.inner = {piece[i : i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
+        self.word_cuts = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         self.known: dict[str, bytes] = {}
-        self.beside: dict[tuple[str, str], bool] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """Merge neighbours into the best-scored piece, leftmost first, until none is left."""
-        parts, score = list(text), self.scores.get
-        gains = [score(a + b, NEVER) for a, b in pairwise(parts)]
-        while gains and (best := max(gains)) > NEVER:
+        self.older: dict[str, bytes] = {}
+        self.beside: dict[int, bool] = {}
+        self.histories: dict[int, list[tuple[float, str, str]] | None] = {}
+
+    @cached_property
+    def tree(self) -> dict:
+        """All pieces by their characters: each leads to a piece's id (or -1) and to longer pieces."""
+        root: dict = {}
+        for i, piece in enumerate(self.pieces):
+            level = root
+            for at, char in enumerate(piece, 1):
+                node = level.setdefault(char, [-1, {}])
+                level = node[1]
+                if at == len(piece):
+                    node[0] = i
+        return root
+
+    def _history(self, i: int) -> list[tuple[float, str, str]] | None:
+        """How merging builds a piece: before each merge its score and the first and last part; None if it doesn't."""
+        if i in self.histories:
+            return self.histories[i]
+        parts, score, steps = list(self.pieces[i]), self.scores.get, []
+        while True:
+            gains = [score(a + b, NEVER) for a, b in pairwise(parts)]
+            best = max(gains, default=NEVER)
+            steps.append((best, parts[0], parts[-1]))
+            if best == NEVER:
+                break
             at = gains.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del gains[at]
-            if at:
-                gains[at - 1] = score(parts[at - 1] + parts[at], NEVER)
-            if at < len(gains):
-                gains[at] = score(parts[at] + parts[at + 1], NEVER)
-        return parts
-
-    def _fits(self, left: str, right: str) -> bool:
-        """Whether two pieces can stand side by side in a byte-pair encoding."""
+        self.histories[i] = found = steps if len(parts) == 1 else None
+        return found
+
+    def _fits(self, left: int, right: int) -> bool:
+        """Whether merging the text of two pieces gives them back: no merge across their border comes first."""
+        a, b = self._history(left) if left >= 0 else [(NEVER, "", "")], self._history(right)
+        fits = a is not None and b is not None
+        i = j = 0
+        while fits:
+            (gain_a, _, end), (gain_b, start, _) = a[i], b[j]
+            across = self.scores.get(end + start, NEVER) if end else NEVER
+            if across > gain_a and across >= gain_b:
+                fits = False
+            elif gain_a == gain_b == NEVER:
+                break
+            elif gain_a >= gain_b:
+                i += 1
+            else:
+                j += 1
         if len(self.beside) >= REMEMBERED:
             self.beside.clear()
-        found = self.beside[left, right] = self._merged(left + right) == [x for x in (left, right) if x]
-        return found
+        self.beside[left << 32 | right] = fits
+        return fits
 
-    def stream(self, text: str) -> Iterator[str]:
-        """The pieces of the best encoding, each handed out as soon as it is settled."""
-        ids, beginnings, beside, size = self.ids, self.beginnings, self.beside, len(text)
-        back, score, settled = {0: 0}, {0: 0.0}, 0
+    def stream(self, text: str) -> Iterator[tuple[str, int]]:
+        """The pieces of the best encoding with their ids (-1: not in the vocabulary), as soon as they are settled."""
+        tree, beside, merges, size = self.tree, self.beside.get, self.merges, len(text)
+        back, last, score, settled = {0: 0}, {0: -1}, {0: 0.0}, 0
         for start in range(size):
-            before = text[back[start] : start]
-            for end in range(start + 1, min(start + self.longest, size) + 1):
-                piece = text[start:end]
-                if end > start + 1:
-                    if piece not in beginnings:
-                        break
-                    if piece not in ids:
-                        continue
-                if self.merges:
-                    fits = beside.get((before, piece))
-                    if self._fits(before, piece) if fits is None else fits:
-                        back[end] = start
-                else:
-                    total = score[start] + self.scores.get(piece, self.lowest)
-                    if total > score.get(end, NEVER):
-                        back[end], score[end] = start, total
+            before, level, end = last[start], tree, start
+            while end < size and (node := level.get(text[end])):
+                piece, level = node
+                end += 1
+                if piece >= 0:
+                    if merges:
+                        fits = beside(before << 32 | piece)
+                        if self._fits(before, piece) if fits is None else fits:
+                            back[end], last[end] = start, piece
+                    else:
+                        total = score[start] + self.scores[self.pieces[piece]]
+                        if total > score.get(end, NEVER):
+                            back[end], last[end], score[end] = start, piece, total
             now = start + 1
+            if text[start] not in tree or tree[text[start]][0] < 0:  # a character that is no piece stands alone
+                total = score.get(start, 0.0) + self.lowest
+                if now not in back or not merges and total > score.get(now, NEVER):
+                    back[now], last[now], score[now] = start, -1, total
             if now == size or now % (4 * self.longest) == 0:
                 # every later path runs through `now` or through a piece that spans it
                 paths = {now} | {back[end] for end in range(now + 1, min(start + self.longest, size) + 1) if end in back}
@@ -118,35 +150,38 @@ class PieceCoder:
                 meet = at = paths.pop()
                 path = []
                 while at > settled:
-                    path.append(text[back[at] : at])
+                    path.append((text[back[at] : at], last[at]))
                     at = back[at]
                 yield from reversed(path)
-                for old in range(settled, meet):
-                    back.pop(old, None)
-                    score.pop(old, None)
+                for old in range(settled, meet if now < size else settled):
+                    for state in (back, last, score):
+                        state.pop(old, None)
                 settled = meet
 
     def _searched(self, text: str) -> bytes:
         """Ids of a stretch of text as 32-bit integers, by the search."""
         found = []
-        for piece in self.stream(text):
-            if piece in self.ids:
-                found.append(self.ids[piece])
+        for piece, i in self.stream(text):
+            if i >= 0:
+                found.append(i)
             elif self.bytes:
                 found += [self.bytes[b] for b in piece.encode()]
             else:
                 found.append(self.unknown)
-        return np.array(found, dtype=np.int32).tobytes()
+        return array("i", found).tobytes()
 
     def _word(self, word: str) -> bytes:
         """Ids of a word, put together from stretches that no piece crosses and remembered."""
+        if word in self.older:
+            ids = self.known[word] = self.older[word]
+            return ids
+        if len(self.known) >= REMEMBERED:
+            self.known, self.older = {}, self.known  # words that come again move on to the new ones
         known, inner, start, found = self.known, self.inner, 0, []
-        if len(known) >= REMEMBERED:
-            known.clear()
         for end in range(1, len(word) + 1):
             if end == len(word) or word[end - 1 : end + 1] not in inner:
                 part = word[start:end]
-                ids = known.get(part)
+                ids = known.get(part) or self.older.get(part)
                 if ids is None:
                     ids = self._searched(part)
                     if len(part) <= LONG_WORD:
@@ -162,8 +197,7 @@ class PieceCoder:
         """The ids of a text."""
         normal = self.model.normalize(text)
         words = WORD.findall(normal) if self.word_cuts else [normal]
-        known = self.known
-        ids = np.frombuffer(b"".join([known.get(word) or self._word(word) for word in words]), dtype=np.int32)
+        ids = np.frombuffer(b"".join([self.known.get(word) or self._word(word) for word in words]), dtype=np.int32)
         if not self.bytes and len(ids):  # neighbouring unknown characters are one piece
             ids = ids[(ids != self.unknown) | (np.append(-1, ids[:-1]) != self.unknown)]
         return ids
