@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NEVER = float("-inf")
 #: Words, and pairs of pieces, that a task remembers; then it starts afresh, keeping the last ones at hand.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 LONG_WORD = 64
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
