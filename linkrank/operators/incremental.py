@@ -62,7 +62,7 @@ def refresh_iterations(old_ranks: dict[int, DataFrame], old_n: int, new_n: int,
     new_c = new_edges.join(c, "src", "left_semi")
     old_cw = old_c.join(_degrees(old_c), "src").persist(StorageLevel.MEMORY_AND_DISK)
     new_cw = new_c.join(_degrees(new_c), "src").persist(StorageLevel.MEMORY_AND_DISK)
-    new_w = new_edges.join(_degrees(new_edges), "src")
+    new_w = new_edges.join(_degrees(new_edges), "src").persist(StorageLevel.MEMORY_AND_DISK)  # read by every step
 
     # V membership can only change for changed sources and their old or new targets.
     candidates = (c.select(F.col("src").alias("title"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.session import ensure_checkpoint_dir
+
 
 def round_significant(col: Column, digits: int = 12) -> Column:
     """A double rounded to ``digits`` significant digits (half up), as a double."""
@@ -29,8 +31,11 @@ def with_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_order = [F.col(c).asc() for c in group_cols]
+    ensure_checkpoint_dir(spark)
+    # Range boundaries are sampled anew whenever the rows are computed again; both branches
+    # below must see the same ones, so each row's partition is written down once.
     ranged = (df.repartitionByRange(parts, *group_order, *order)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*order)))
     counts = ranged.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_rows"))

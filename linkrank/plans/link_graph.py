@@ -8,6 +8,7 @@ share scans and exchanges instead of rebuilding the graph.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -61,10 +62,12 @@ class LinkGraph:
     def edges(self) -> DataFrame:
         """E: distinct (src, dst), persisted: N, the degrees and the iteration all read it.
 
-        Spark's cache is keyed by plan, so graphs built over the same records share
-        one copy; ``release`` drops it.
+        Spark's cache is keyed by plan, and a plan names folders rather than files. The
+        constant condition tells the files, so graphs over the same files share one copy
+        and a graph over a folder that has changed since gets its own; ``release`` drops it.
         """
-        return G.distinct_edges(self.kept).persist(StorageLevel.MEMORY_AND_DISK)
+        files = hashlib.md5("\n".join(sorted(self.records.inputFiles())).encode()).hexdigest()
+        return G.distinct_edges(self.kept).where(F.lit(files).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
         """Drop the cached edge set (results stay correct; they recompute on use)."""

@@ -20,6 +20,7 @@ a new attempt folder beside it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -121,10 +122,10 @@ def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
     quarantine and the graph.
     """
     spark = records.sparkSession
-    base = out_dir.rstrip("/")
+    base = _run_folder(records, out_dir.rstrip("/"), [damping, iterations, list(at), factor])
     extra = [c for c in records.columns if c != "xml"]
 
-    adjacency_target, adjacency_path = _step(spark, f"{base}/adjacency", resume)
+    adjacency_target, _ = _step(spark, f"{base}/adjacency", resume)
     if adjacency_target:
         parsed = (LinkGraph(records).parsed
                   .withColumn("xml", F.when(F.col("reason").isNotNull(), F.col("xml")))
@@ -133,11 +134,17 @@ def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
         if target:
             parsed.where(F.col("reason").isNotNull()).select(*extra, "reason", "xml").write.parquet(target)
         pages = parsed.where(F.col("reason").isNull()).select("title", "text")
-        sinks.write_seed_adjacency(G.adjacency(G.distinct_edges(G.pages_to_links(pages))), adjacency_target)
+        edges_target, edges_path = _step(spark, f"{base}/edges", resume)
+        if edges_target:
+            G.distinct_edges(G.pages_to_links(pages)).write.parquet(edges_target)
+        sinks.write_seed_adjacency(G.adjacency(spark.read.parquet(edges_path)), adjacency_target)
         parsed.unpersist()
-    # The stored adjacency is the graph from here on: later stages never re-parse XML.
-    stored_adj = stored.read_adjacency_files(spark, adjacency_path).select("title", "links")
-    edges = stored_adj.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
+    else:
+        _, edges_path = _step(spark, f"{base}/edges", resume)
+    # The stored edges are the graph from here on: later stages never re-parse XML, and titles
+    # that lines of text can't hold (empty, or with a line feed) keep their links.
+    edges = spark.read.parquet(edges_path)
+    stored_adj = G.adjacency(edges).select("title", "links")
 
     count_target, count_path = _step(spark, f"{base}/count", resume)
     if count_target:
@@ -151,12 +158,28 @@ def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
     reported = report(ranks, n, at=at, factor=factor).persist(StorageLevel.MEMORY_AND_DISK)
     target, _ = _step(spark, f"{base}/reports", resume)
     if target:
-        (reported.repartition("iteration").sortWithinPartitions("iteration", "position")
+        (reported.repartitionByRange("iteration", "position").sortWithinPartitions("iteration", "position")
          .select("iteration", sinks.rank_line(F.col("title"), F.col("rank")).alias("value"))
          .write.partitionBy("iteration").text(target))
     return reported
 
 
+def _run_folder(records: DataFrame, out_dir: str, settings: list) -> str:
+    """The folder of the run with these settings and input files: ``out_dir``, or one in it if another run has that.
+
+    So a rerun resumes its own steps only. Records that come from no file are told by their content.
+    """
+    spark = records.sparkSession
+    told = sorted(records.inputFiles()) or [str(records.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("xml").cast("decimal(38,0)"))).first())]
+    name = hashlib.md5(repr((settings, told)).encode()).hexdigest()
+    target, path = _step(spark, f"{out_dir}/settings", resume=True)
+    if target:
+        spark.createDataFrame([(name,)], "value string").coalesce(1).write.text(target)
+        return out_dir
+    return out_dir if spark.read.text(path).first()["value"] == name else f"{out_dir}/run-{name}"
+
+
 def _step(spark: SparkSession, path: str, resume: bool) -> tuple[str | None, str]:
     """``resolve_step``, or always a fresh attempt when not resuming."""
     if resume:

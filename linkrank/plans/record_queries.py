@@ -15,10 +15,12 @@ from linkrank.functions.links import REASON_KEPT
 from linkrank.functions.text import namespace_prefix, underscore
 from linkrank.operators import graph as G
 from linkrank.operators import rank as R
+from linkrank.operators import sinks
 from linkrank.operators.rank import ranks_by_iteration
 from linkrank.operators.report import report, top_k
 from linkrank.plans.catalog import PAGE_RECORDS, read_table
 from linkrank.plans.link_graph import LinkGraph
+from linkrank.session import scratch_path
 from linkrank.sources import pages as P
 
 
@@ -33,9 +35,11 @@ def page_extraction(spark: SparkSession, folder: str) -> DataFrame:
     return record_graph(spark, folder).pages
 
 
-def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """(reason, n): records that are not pages, by reason."""
-    return P.reject_counts(read_table(spark, folder, PAGE_RECORDS))
+def page_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """(reason, n): records that are not pages, set aside as parquet and counted by reason."""
+    out = out_dir or scratch_path(spark, "rejects")
+    P.rejects(read_table(spark, folder, PAGE_RECORDS)).write.parquet(out)
+    return spark.read.parquet(out).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 
 def redirect_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,9 +120,11 @@ def distinct_edges(spark: SparkSession, folder: str) -> DataFrame:
     return record_graph(spark, folder).edges
 
 
-def page_count(spark: SparkSession, folder: str) -> DataFrame:
-    """(n): the number of sources with at least one surviving link."""
-    return G.page_count(record_graph(spark, folder).edges)
+def page_count(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """(n): the number of sources with at least one surviving link, also written as the count file."""
+    counts = G.page_count(record_graph(spark, folder).edges)
+    sinks.write_count(counts, out_dir or scratch_path(spark, "count"))
+    return counts
 
 
 def dump_to_adjacency_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,14 +187,17 @@ def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     return R.contributions(graph, R.initial_ranks(graph)).select("title", "total")
 
 
-def ranks_all_iterations(spark: SparkSession, folder: str) -> DataFrame:
-    """(iteration, title, rank) for iterations 1..8."""
-    return ranks_by_iteration(record_graph(spark, folder).ranks)
+def ranks_all_iterations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """(iteration, title, rank) for iterations 1..8, with a rank file per iteration."""
+    ranks = ranks_by_iteration(record_graph(spark, folder).ranks)
+    (ranks.select("iteration", sinks.rank_line(F.col("title"), F.col("rank")).alias("value"))
+     .write.partitionBy("iteration").text(out_dir or scratch_path(spark, "ranks")))
+    return ranks
 
 
 def rank_iter1(spark: SparkSession, folder: str) -> DataFrame:
     """(title, rank) after one iteration."""
-    return record_graph(spark, folder).ranks[1]
+    return LinkGraph(read_table(spark, folder, PAGE_RECORDS), iterations=1).ranks[1]
 
 
 def rank_iter8(spark: SparkSession, folder: str) -> DataFrame:

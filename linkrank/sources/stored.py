@@ -82,7 +82,7 @@ def rank_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def count_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Valid count lines as (other columns..., n)."""
     trimmed = trim_blank(line_col)
-    value = F.substring(trimmed, 4, 1 << 30).try_cast("bigint")
+    value = F.substr(trimmed, F.lit(4)).try_cast("bigint")
     keep = [c for c in lines.columns if c != line_col]
     return (lines.withColumn("n", F.when(trimmed.rlike(COUNT_PATTERN), value))
             .where(F.col("n").isNotNull()).select(*keep, "n"))
