@@ -25,6 +25,7 @@ Physical plan, per iteration:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -187,3 +188,39 @@ def ranks_by_iteration(ranks: dict[int, DataFrame], iterations: Sequence[int] |
         stacked = stacked.unionByName(frame)
     first = ["iteration"]
     return stacked.select(*first, *[c for c in stacked.columns if c not in first])
+
+
+STRIDE = 4  # iterations between two looks at how far the ranks have moved
+
+
+def converged_ranks(edges: DataFrame, n: int, tolerance: float = 1e-6, damping: float = DAMPING) -> DataFrame:
+    """(title, rank) once ranks have settled, every rank within ``tolerance`` of its exact share.
+
+    Ranks sum to 1, as if dead ends linked to every title: sharing their rank out evenly adds the
+    same to each title's base, so it scales all ranks alike, and dividing by their sum does the same.
+
+    The stopping rule is a bound, not a guess: after a change of at most c times each rank, what all
+    later iterations add is at most c * steps times it, where ``steps`` is the number of links after
+    which damping has left less of all rank than a single title's base.
+    """
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    graph = prepare_graph(edges, n)
+    ranks = initial_ranks(graph)
+    change = math.inf
+    while change > tolerance / 4:
+        moved = ranks
+        for _ in range(STRIDE):
+            moved = rank_step(graph, moved, (), damping)
+        moved = moved.checkpoint()
+        before = ranks.select("title", F.col("rank").alias("before"))
+        most = F.max(F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))) / F.col("rank"))
+        found = moved.join(before, "title", "left").agg(most.alias("most"), F.count(F.lit(1)).alias("titles")).first()
+        if not found["titles"]:
+            break
+        steps = math.log((1 - damping) / found["titles"]) / math.log(damping) + 1 / (1 - damping)
+        change = found["most"] * steps
+        ranks = moved
+    graph.unpersist()
+    total = ranks.agg(F.sum("rank").alias("total")).first()["total"]
+    return ranks.select("title", (F.col("rank") / F.lit(total)).alias("rank"))

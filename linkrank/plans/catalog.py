@@ -8,6 +8,7 @@ PAGE_RECORDS = "page_records"
 PAGE_EDITS = "page_edits"
 LINK_EDGES = "link_edges"
 DUMP_CHUNKS = "dump_chunks"
+HISTORY_CHUNKS = "history_chunks"
 ADJACENCY_LINES = "adjacency_lines"
 RANK_LINES = "rank_lines"
 COUNT_LINES = "count_lines"

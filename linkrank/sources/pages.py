@@ -10,19 +10,25 @@ element is a valid, empty page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import trim_blank, underscore
 
-PARSE_SCHEMA = ("title string, redirect struct<_title:string>, "
-                "revision array<struct<text:string>>, _corrupt_record string")
+# Titles and texts are arrays, so that the first of several counts.
+PARSE_SCHEMA = ("title array<string>, redirect struct<_title:string>, "
+                "revision array<struct<text:array<string>>>, _corrupt_record string")
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 REASON_MALFORMED = "malformed"
 REASON_INCOMPLETE = "incomplete"
 
 
+def first_of(values: Column) -> Column:
+    """The first of an element's repeats, null when there is none."""
+    return F.try_element_at(values, F.lit(1))
+
+
 def parse_records(records: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Add parsed fields to every record, keeping its other columns.
 
@@ -34,15 +40,16 @@ def parse_records(records: DataFrame, xml_col: str = "xml") -> DataFrame:
     # filters below it, so each record is parsed exactly once instead of once per
     # filter conjunct that mentions a parsed field.
     parsed = F.inline_outer(F.array(F.from_xml(F.col(xml_col), PARSE_SCHEMA, PARSE_OPTIONS)))
-    first = F.try_element_at(F.col("_revision"), F.lit(1))
+    title = first_of(F.col("_title"))
+    text = first_of(first_of(F.col("_revision"))["text"])
     reason = (F.when(F.col("_corrupt_record").isNotNull(), F.lit(REASON_MALFORMED))
-              .when(F.col("_title").isNull() | first["text"].isNull(), F.lit(REASON_INCOMPLETE)))
+              .when(title.isNull() | text.isNull(), F.lit(REASON_INCOMPLETE)))
     return (records
             .select("*", parsed)
             .withColumnsRenamed({"title": "_title", "redirect": "_redirect", "revision": "_revision"})
             .select(*records.columns,
-                    trim_blank("_title").alias("title"),
-                    trim_blank(first["text"]).alias("text"),
+                    trim_blank(title).alias("title"),
+                    trim_blank(text).alias("text"),
                     F.col("_redirect._title").alias("redirect_to"),
                     F.coalesce(F.size("_revision"), F.lit(0)).alias("revisions"),
                     reason.alias("reason")))
