@@ -4,7 +4,9 @@ A filter is a direction; a vector passes it when their inner product exceeds a t
 vectors that pass a common filter lie in one cap of the sphere. Directions are a structured
 random product code: after a random rotation the dimensions are cut into halves, each half has a
 small random codebook, and every pair of codewords is a direction. A vector is decoded to all
-directions that it exceeds by combining only the codewords that can still reach the threshold. Vectors are joined on filters and confirmed by their exact cosine.
+directions that it exceeds by combining only the codewords that can still reach the threshold.
+Vectors are joined on filters and confirmed by their exact cosine. Links are counted where they
+are found, and only each vector's count and cluster are written, so large groups stay small.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ CODEWORDS = 64
 #: and in every code the best one. That makes about 25 filters a vector; of random pairs with a
 #: cosine of 0.95 fewer than one in a thousand share none, of pairs with 0.98 none in a million.
 THRESHOLD = 3.4
+#: Vectors of one filter that are compared at once, with as many others.
+BLOCK = 1024
 
 
 class CapFilters:
@@ -93,23 +97,61 @@ def _filtered(frames: Iterator[pd.DataFrame], seed: int, kind: str) -> Iterator[
 _BLOCK_KEYS = ["dims", "cap", "low", "high"]
 
 
+def _meet_before(caps: list[np.ndarray], cap: int) -> np.ndarray:
+    """Which two of some vectors share a filter with a lower number than `cap`."""
+    row = np.repeat(np.arange(len(caps)), [len(own) for own in caps])
+    numbers = np.concatenate(caps)
+    row, numbers = row[numbers < cap], numbers[numbers < cap]
+    _, column = np.unique(numbers, return_inverse=True)
+    met = np.zeros((len(caps), len(caps)), dtype=bool)
+    for first in range(0, column.max(initial=-1) + 1, 1024):
+        part = (column >= first) & (column < first + 1024)
+        passes = np.zeros((len(caps), 1024), dtype=np.float32)
+        passes[row[part], column[part] - first] = 1
+        met |= passes @ passes.T > 0
+    return met
+
+
+def _clusters(linked: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of each set of vectors that hang together in a symmetric link matrix."""
+    waiting = linked.any(axis=1)
+    while waiting.any():
+        edge = np.zeros(len(linked), dtype=bool)
+        edge[np.argmax(waiting)] = True
+        members = edge
+        while edge.any():
+            edge = linked[edge].any(axis=0) & ~members
+            members = members | edge
+        waiting &= ~members
+        yield np.flatnonzero(members)
+
+
 def _linked(frames: Iterator[pd.DataFrame], cosine: float, kind: str) -> Iterator[pd.DataFrame]:
+    """How many rows each vector is linked with, and the smallest id of its cluster, block by block.
+
+    Two vectors often share several filters; their link counts under the lowest one only.
+    """
     for frame, bounds in whole_groups(frames, _BLOCK_KEYS):
-        links = set()
+        found = [pd.DataFrame({"id": [], "mark": [], "least": [], "others": []}, dtype="int64")]
         for low, high in zip(bounds[:-1], bounds[1:], strict=True):
             if high - low < 2:
                 continue
             group = frame.iloc[low:high]
-            ids = group.id.to_numpy()
             units = np.frombuffer(b"".join(group.vector), dtype=kind).reshape(high - low, -1).astype(np.float64)
             units /= np.abs(units).max(axis=1, keepdims=True)
             units /= np.linalg.norm(units, axis=1, keepdims=True)
-            block, first, last = group.block.to_numpy(), group.low.iloc[0], group.high.iloc[0]
-            left, right = np.flatnonzero(block == first), np.flatnonzero(block == last)
-            i, j = np.nonzero(units[left] @ units[right].T >= cosine)
-            a, b = ids[left[i]], ids[right[j]]
-            links.update(zip(np.minimum(a, b)[a != b].tolist(), np.maximum(a, b)[a != b].tolist(), strict=True))
-        yield pd.DataFrame(sorted(links), columns=["a", "b"], dtype="int64")
+            linked = units @ units.T >= cosine
+            np.fill_diagonal(linked, False)
+            if group.low.iloc[0] != group.high.iloc[0]:
+                block = group.block.to_numpy()
+                linked &= block[:, None] != block
+            for at in _clusters(linked):
+                own = group.iloc[at]
+                new = linked[np.ix_(at, at)] & ~_meet_before(list(own.caps), own.cap.iloc[0])
+                if new.any():
+                    found.append(pd.DataFrame({"id": own.id, "mark": own.mark, "least": own.id.min(),
+                                               "others": new @ own.copies.to_numpy()}))
+        yield pd.concat(found)
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -119,31 +161,31 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     Returns a row for every row of `vectors`: `id_col`, `n_links` (other rows linked directly),
     `component_id` (smallest id reachable by links, its own included) and `kept` (whether that is
     its own id). Vectors that are null, empty or zero, or hold a null or non-finite component, link
-    with nothing, nor do vectors of different lengths. Rows that repeat an id must be distinct in
-    their vector to count as several; null ids link with nothing and are kept.
+    with nothing, nor do vectors of different lengths. Every row counts as a vector of its own, also
+    one that repeats an id; null ids link with nothing and are kept.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     element = vectors.schema[vector_col].dataType.elementType.typeName()
     kind = "float32" if element == "float" else "float64"
     # equal vectors are one node that counts its rows
     rows = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-            .mapInPandas(partial(_filtered, seed=seed, kind=kind), "id long, vector binary, dims int, caps array<long>")
+            .mapInPandas(partial(_filtered, seed=seed, kind=kind), "id long, vector binary, dims int, caps array<int>")
             .checkpoint())
     nodes = (rows.filter("vector is not null and id is not null").groupBy("vector")
              .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("dims").alias("dims"),
-                  F.first("caps").alias("caps")).checkpoint())
-    caps = nodes.select(F.col("node").alias("id"), "dims", F.explode("caps").alias("cap"))
+                  F.first("caps").alias("caps"))
+             .withColumn("mark", F.xxhash64("vector")).checkpoint())
+    caps = nodes.select(F.col("node").alias("id"), "mark", "dims", F.explode("caps").alias("cap"))
     sized = caps.withColumn("size", F.count("*").over(Window.partitionBy("dims", "cap"))).filter("size > 1")
-    blocks = (in_blocks(sized, "id", "size").drop("size")
-              .join(nodes.select(F.col("node").alias("id"), "vector"), "id")
+    blocks = (in_blocks(sized, "mark", "size", BLOCK).drop("size")
+              .join(nodes.select(F.col("node").alias("id"), "mark", "vector", "copies", "caps"), ["id", "mark"])
               .repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS))
-    links = blocks.mapInPandas(partial(_linked, cosine=cosine, kind=kind), "a long, b long").distinct().checkpoint()
+    links = blocks.mapInPandas(partial(_linked, cosine=cosine, kind=kind),
+                               "id long, mark long, least long, others long").checkpoint()
 
-    both = links.union(links.select("b", "a"))
-    counted = (both.join(nodes.select(F.col("node").alias("b"), "copies"), "b")
-               .groupBy("a").agg(F.sum("copies").alias("others")))
-    groups = (nodes.join(counted, nodes.node == counted.a, "left")
-              .join(components(links).toDF("linked", "component_id"), F.col("node") == F.col("linked"), "left")
+    counted = links.groupBy(F.col("id").alias("node"), "mark").agg(F.sum("others").alias("others"))
+    groups = (nodes.join(counted, ["node", "mark"], "left")
+              .join(components(links.select("id", "least")).toDF("node", "component_id"), "node", "left")
               .select("vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component_id", "node").alias("component_id")))
     own = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))

@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from linkrank.llm.components import components
 from linkrank.llm.groups import in_blocks
@@ -85,7 +86,9 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {i: c for i, c in got.items() if i != c} == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 130)}
 
 
-def test_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [1024, 3])
+def test_vectors_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr("linkrank.llm.vector_copies.BLOCK", block)
     rng = np.random.default_rng(2)
     rows = []
     for centre in rng.standard_normal((12, 16)):
