@@ -29,8 +29,11 @@ from linkrank.operators.rank import DAMPING, ITERATIONS
 from linkrank.session import ensure_checkpoint_dir
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    """Edges with ``deg``, the out-degree of their source, which is counted unless they bring it."""
+    if "deg" in edges.columns:
+        return edges
+    return edges.join(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")), "src")
 
 
 def refresh_ranks(old_ranks: dict[int, DataFrame], old_n: int, new_n: int,
@@ -39,7 +42,8 @@ def refresh_ranks(old_ranks: dict[int, DataFrame], old_n: int, new_n: int,
     """(title, rank, updated): r_iterations of the new graph from the old one's ranks.
 
     ``old_ranks`` holds (title, rank) of the old graph for k = 1..iterations;
-    ``old_edges`` and ``new_edges`` are distinct (src, dst); ``changed`` lists
+    ``old_edges`` and ``new_edges`` are distinct (src, dst), with each source's out-degree
+    as ``deg`` if it is known; ``changed`` lists
     (title) of every source whose links may differ (a superset is fine).
     """
     return refresh_iterations(old_ranks, old_n, new_n, old_edges, new_edges, changed,
@@ -60,9 +64,9 @@ def refresh_iterations(old_ranks: dict[int, DataFrame], old_n: int, new_n: int,
     c = changed.select(F.col("title").alias("src")).distinct()
     old_c = old_edges.join(c, "src", "left_semi")
     new_c = new_edges.join(c, "src", "left_semi")
-    old_cw = old_c.join(_degrees(old_c), "src").persist(StorageLevel.MEMORY_AND_DISK)
-    new_cw = new_c.join(_degrees(new_c), "src").persist(StorageLevel.MEMORY_AND_DISK)
-    new_w = new_edges.join(_degrees(new_edges), "src").persist(StorageLevel.MEMORY_AND_DISK)  # read by every step
+    old_cw = _with_degrees(old_c).persist(StorageLevel.MEMORY_AND_DISK)
+    new_cw = _with_degrees(new_c).persist(StorageLevel.MEMORY_AND_DISK)
+    new_w = _with_degrees(new_edges).persist(StorageLevel.MEMORY_AND_DISK)  # read by every step
 
     # V membership can only change for changed sources and their old or new targets.
     candidates = (c.select(F.col("src").alias("title"))

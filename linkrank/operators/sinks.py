@@ -65,6 +65,18 @@ def write_ranked_adjacency(ranked: DataFrame, path: str, replace: bool = False)
                 path, sort_by="title", replace=replace)
 
 
+def write_ranked_adjacencies(adjacency: DataFrame, ranks: DataFrame, path: str) -> None:
+    """An adjacency file for every iteration in ``ranks`` (iteration, title, rank), in ``path/iteration=k``.
+
+    The links are sorted by title once; each row then becomes a line per iteration where it lies.
+    """
+    per_title = ranks.groupBy("title").agg(F.collect_list(F.struct("iteration", "rank")).alias("ranks"))
+    (adjacency.join(per_title, "title").repartitionByRange("title")
+     .select("title", "links", F.inline("ranks")).sortWithinPartitions("iteration", "title")
+     .select("iteration", ranked_adjacency_line(F.col("title"), F.col("rank"), F.col("links")).alias("value"))
+     .write.partitionBy("iteration").text(path))
+
+
 def write_ranks(ranks: DataFrame, path: str, replace: bool = False) -> None:
     """A rank file: title tab rank per row; ``replace`` swaps out earlier output there."""
     write_lines(ranks, rank_line(F.col("title"), F.col("rank")), path, replace=replace)

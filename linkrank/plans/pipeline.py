@@ -7,7 +7,7 @@ Output folder layout (each a directory of part files)::
     count/                 'N=' tab n
     state/iteration=k/     each iteration's ranks as parquet: the restart points
     ranks/iteration=k/     title tab rank, one folder per iteration
-    adjacency_ranked/      ranked adjacency after the last iteration, title byte order
+    adjacency_ranked/iteration=k/  ranked adjacency after each iteration, title byte order
     reports/iteration=k/   title tab rank of the report, highest first, apart from the rank files
 
 Each iteration's ranks are also written as parquet under ``state/iteration=k``;
@@ -84,7 +84,7 @@ def run_iterations(spark: SparkSession, edges: DataFrame, n: int, out_dir: str,
     and the next iteration reads them back. With ``resume``, committed
     iterations are read instead of recomputed. Afterwards one write produces the
     text rank file of every iteration (``ranks/iteration=k``) and, given the
-    adjacency, the ranked adjacency file of the last one.
+    adjacency, another one its ranked adjacency (``adjacency_ranked/iteration=k``).
     """
     base = out_dir.rstrip("/")
     graph = prepare_graph(edges, n, (), sources)
@@ -105,8 +105,7 @@ def run_iterations(spark: SparkSession, edges: DataFrame, n: int, out_dir: str,
          .write.partitionBy("iteration").text(target))
     target, _ = _step(spark, f"{base}/adjacency_ranked", resume)
     if adjacency is not None and target:
-        ranked = adjacency.join(out[iterations], "title", "inner").select("title", "rank", "links")
-        sinks.write_ranked_adjacency(ranked, target)
+        sinks.write_ranked_adjacencies(adjacency, ranks_by_iteration(out), target)
     graph.unpersist()
     return out
 

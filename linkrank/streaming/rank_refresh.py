@@ -22,8 +22,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.incremental import refresh_iterations
+from linkrank.operators.incremental import changed_sources, refresh_iterations
 from linkrank.operators.rank import DAMPING, ITERATIONS, rank_iterations, ranks_by_iteration
+from linkrank.session import ensure_checkpoint_dir
 from linkrank.streaming import feed
 
 VERSION_DIGITS = 12
@@ -127,10 +128,14 @@ def refresh_batch(spark: SparkSession, updates: DataFrame, batch_id: int, state:
     new_n = new_adjacency.count()
 
     def edges(adj: DataFrame) -> DataFrame:
-        return adj.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
+        return adj.select(F.col("title").alias("src"), F.explode("links").alias("dst"), F.col("out_degree").alias("deg"))
 
+    # Most edits leave a page's links as they were.
+    ensure_checkpoint_dir(spark)
+    changed = changed_sources(old_adjacency.join(touched, "title", "left_semi"),
+                              new_adjacency.join(touched, "title", "left_semi")).checkpoint()
     ranks = refresh_iterations(old_ranks, old_n, new_n, edges(old_adjacency), edges(new_adjacency),
-                               touched, iterations, damping)
+                               changed, iterations, damping)
     _write_version(spark, state, version, new_adjacency, new_n, ranks)
 
 

@@ -29,6 +29,10 @@ def test_records_to_reports_and_files(spark, small):
     for k in range(1, 9):
         ranks = {r.title: r.rank for r in stored.read_rank_files(spark, f"{out}/ranks/iteration={k}").collect()}
         assert ranks == pytest.approx(history[k], rel=1e-12)
+        ranked = [r.value.split("    ") for r in spark.read.text(f"{out}/adjacency_ranked/iteration={k}").collect()]
+        assert {title: float(rank) for title, rank, *_ in ranked} == pytest.approx({t: history[k][t] for t, _ in m.edges}, rel=1e-12)
+        assert {(title, link) for title, _, *links in ranked for link in links} == m.edges
+        assert [row[0] for row in ranked] == sorted({t for t, _ in m.edges})
     lines = [r.value for r in spark.read.text(f"{out}/adjacency").collect()]
     titles = [line.split("    ")[0] for line in lines]
     assert titles == sorted(titles, key=lambda t: t.encode("utf-8"))
