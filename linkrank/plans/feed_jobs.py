@@ -9,6 +9,7 @@ from linkrank.operators.rank import rank_iterations
 from linkrank.operators.report import report
 from linkrank.plans.catalog import PAGE_EDITS, PAGE_RECORDS, read_table
 from linkrank.plans.link_graph import LinkGraph
+from linkrank.plans.pipeline import resolve_step
 from linkrank.session import scratch_path
 from linkrank.streaming import feed, rank_refresh
 
@@ -35,9 +36,12 @@ def _current(spark: SparkSession, folder: str, out_dir: str | None = None) -> Da
     return feed.current_revisions(spark, f"{base}/table")
 
 
-def edit_feed_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
-    """(title, page_id, rev_id, ts, op, text): the current revision of every title."""
-    return _current(spark, folder)
+def edit_feed_latest_revision(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """(title, page_id, rev_id, ts, op, text): the current revision of every title.
+
+    With ``out_dir``, later calls take up the feed where the last one stopped.
+    """
+    return _current(spark, folder, out_dir)
 
 
 def edit_feed_adjacency(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,17 +50,24 @@ def edit_feed_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The dump's adjacency updated by the feed, stored as a new table version."""
+    """The stored adjacency, at first the dump's, updated by the feed and stored as its next version."""
     base = (out_dir or scratch_path(spark, "merged-adjacency")).rstrip("/")
-    dump = LinkGraph(read_table(spark, folder, PAGE_RECORDS)).adjacency
-    merged = feed.merge_adjacency(dump, _current(spark, folder, f"{base}/current"))
-    merged.write.parquet(f"{base}/adjacency")
-    return spark.read.parquet(f"{base}/adjacency")
+    version, last = 0, None
+    target, path = resolve_step(spark, f"{base}/adjacency/version=0")
+    while target is None:
+        version, last = version + 1, path
+        target, path = resolve_step(spark, f"{base}/adjacency/version={version}")
+    before = spark.read.parquet(last) if last else LinkGraph(read_table(spark, folder, PAGE_RECORDS)).adjacency
+    feed.merge_adjacency(before, _current(spark, folder, f"{base}/current")).write.parquet(target)
+    return spark.read.parquet(path)
 
 
-def merged_adjacency(spark: SparkSession, folder: str) -> DataFrame:
-    """(title, out_degree, links) after merging the feed into the dump's adjacency."""
-    return _merged(spark, folder)
+def merged_adjacency(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """(title, out_degree, links) after merging the feed into the dump's adjacency.
+
+    With ``out_dir``, later calls merge what the feed brought since into the version stored last.
+    """
+    return _merged(spark, folder, out_dir)
 
 
 def edit_feed_top_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,3 +115,21 @@ def test_feed_graph_jobs_match_model(spark, small):
     n, history = Model([]).ranks(edges=edges)
     expected = [(p, t) for k, p, t, _ in report(history, n, at=(8,))]
     assert sorted((r.position, r.title) for r in feed_jobs.edit_feed_top_pages(spark, small).collect()) == expected
+
+
+def test_stored_tables_take_up_later_deliveries(spark, small):
+    from linkrank.plans import feed_jobs
+
+    delivered, _ = deliver(spark, small, 2)
+    folder, out = (tempfile.mkdtemp(prefix=f"linkrank-{name}-") for name in ("tables", "stored"))
+    os.symlink(table_path(small, "page_records"), table_path(folder, "page_records"))
+    os.mkdir(table_path(folder, "page_edits"))
+    merged, current = [], []
+    for name in sorted(os.listdir(delivered)):
+        os.rename(os.path.join(delivered, name), os.path.join(table_path(folder, "page_edits"), name))
+        merged.append(feed_jobs.merged_adjacency(spark, folder, f"{out}/merged").collect())
+        current.append(feed_jobs.edit_feed_latest_revision(spark, folder, f"{out}/current").collect())
+    assert sorted(os.listdir(f"{out}/merged/adjacency")) == ["version=0", "version=1"]
+    assert sorted(merged[0]) != sorted(merged[1]) == sorted(feed_jobs.merged_adjacency(spark, small).collect())
+    assert {r.title: r.rev_id for r in current[1]} == {
+        r.title: r.rev_id for r in feed_jobs.edit_feed_latest_revision(spark, small).collect()}
