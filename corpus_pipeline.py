@@ -30,12 +30,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more share.
+    """Documents without the lines that ten or more share, but for the first document with each.
 
-    A document made mostly of such lines is a copy of another; it stays whole for the next stage,
-    which keeps one of each group. Null texts become empty ones.
+    So the first of a group of copies stays whole, and no shared passage is lost or kept twice.
+    Documents of nothing but such lines, and null texts, become empty ones.
     """
-    kept = drop_repeated_lines(docs.drop("n_lines", "n_dropped"), most=0.5)
+    kept = drop_repeated_lines(docs.drop("n_lines", "n_dropped"), keep_first=True)
     changed = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -31,13 +31,14 @@ def line_keys(text: Column) -> Column:
 
 
 def repeated_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+                          min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
     """Which lines of which documents are found in at least `min_docs` documents.
 
     Returns `id`, `text_hash` (together they name a document; a row delivered twice is one
     document) and `dropped`, a map from word number to 64 bits, bit i of word w standing for line
     64 * w + i. Documents without such lines have no row. Keys shorter than `min_chars` code
-    points never count.
+    points never count. With `keep_first`, the first document that holds a line (the smallest id,
+    null before all others) isn't listed for it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -51,22 +52,27 @@ def repeated_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str
                    .groupBy("line", "id", "text_hash", "word").agg(F.bit_or("bit").alias("bits")))
     firsts = occurrences.groupBy("line", "id", "text_hash").agg(F.min("word").alias("first"))
     frequent = firsts.groupBy("line").count().filter(F.col("count") >= min_docs).select("line")
-    return (occurrences.join(frequent, "line")
+    repeated = occurrences.join(frequent, "line")
+    if keep_first:
+        owners = repeated.groupBy("line").agg(F.min(F.struct("id", "text_hash")).alias("owner"))
+        repeated = repeated.join(owners, "line").filter(F.struct("id", "text_hash") != F.col("owner"))
+    return (repeated
             .groupBy("id", "text_hash", "word").agg(F.bit_or("bits").alias("bits"))
             .groupBy("id", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10,
-                        min_chars: int = 1, most: float = 1.0) -> DataFrame:
+                        min_chars: int = 1, most: float = 1.0, keep_first: bool = False) -> DataFrame:
     """Take lines found in at least `min_docs` documents out of every text.
 
     Returns the rows and columns of `docs` with the remaining lines as text, and `n_lines` (before)
     and `n_dropped`; columns of those names are replaced. Lines are compared without surrounding
     ASCII white space and with A-Z as a-z. Null and empty texts are one empty line, which stays;
     their text comes back empty. A document that would lose more than the share `most` of its
-    characters is itself a copy rather than a carrier of shared lines, and is left whole.
+    characters is itself a copy rather than a carrier of shared lines, and is left whole. With
+    `keep_first`, every shared line stays in the first document that holds it.
     """
-    dropped = repeated_line_bitmaps(docs, id_col, text_col, min_docs, min_chars).select(
+    dropped = repeated_line_bitmaps(docs, id_col, text_col, min_docs, min_chars, keep_first).select(
         F.col("id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("dropped").alias("__dropped"))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 

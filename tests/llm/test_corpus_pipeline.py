@@ -24,3 +24,13 @@ def test_no_documents(spark, small):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small)
     assert docs.count() == 0
+
+
+def test_a_shared_line_stays_in_its_first_document_only(spark, small):
+    passage = "a long passage that all of these documents repeat"
+    texts = [f"{passage}\nown {i}" for i in range(12)] + ["first of the copies\nits end"] * 12
+    ids = [None, *range(1, len(texts))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in zip(ids, texts, strict=True)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_shared_lines(spark, docs, small).collect()}
+    want = [texts[0], *[f"own {i}" for i in range(1, 12)], texts[12], *[""] * 11]
+    assert got == {i: (t, len(t)) for i, t in zip(ids, want, strict=True)}
