@@ -58,8 +58,8 @@ class Piece(NamedTuple):
     rewrites: bool
 
 
-def render_turns(turns: Iterable[Turn], template: Template, context: int) -> Iterator[tuple[str, Piece]]:
-    """Render one more turn at a time, each with at most `context` turns before it; with its role."""
+def render_turns(turns: Iterable[Turn], template: Template, context: int | None) -> Iterator[tuple[str, Piece]]:
+    """Render one more turn at a time, behind all turns before it or the last `context`; with its role."""
     before: list[Turn] = []
     for role, text in turns:
         old = template(before) if before else ""
@@ -68,10 +68,12 @@ def render_turns(turns: Iterable[Turn], template: Template, context: int) -> Ite
         start = max(len(commonprefix([x, y])), len(old))
         behind = len(x) - start - 1
         yield role, Piece(new[len(old) :], start - len(old), len(new) - behind - len(old), rewrites)
-        before = [*before, (role, text)][-context:]
+        before.append((role, text))
+        if context is not None:
+            before = before[max(0, len(before) - context) :]
 
 
-def _formatted(frames: Iterator[pd.DataFrame], template: Template, context: int, learn: str) -> Iterator[pd.DataFrame]:
+def _formatted(frames: Iterator[pd.DataFrame], template: Template, context: int | None, learn: str) -> Iterator[pd.DataFrame]:
     """Format sorted rows; each conversation becomes a row when the next one begins."""
     def turns() -> Iterator[tuple]:
         for frame in frames:
@@ -98,15 +100,17 @@ def _formatted(frames: Iterator[pd.DataFrame], template: Template, context: int,
 _COLUMNS = ["conv_id", "formatted", "starts", "ends", "rewrites"]
 
 
-def format_conversations(conversations: DataFrame, template: Template = marked_turns, context: int = 4,
+def format_conversations(conversations: DataFrame, template: Template = marked_turns, context: int | None = None,
                          learn: str = "assistant") -> DataFrame:
     """Format conversations given as rows of conv_id, turn, role and text.
 
     Returns conv_id, formatted, starts and ends (code point offsets of the texts of the role `learn`,
     the loss mask) and rewrites (whether the template changed earlier output, so that spans can't be
-    trusted). The template may look back `context` turns; older ones are not rendered again, which
-    keeps long conversations linear. Null roles and texts are empty, turns with equal or null numbers
-    go by role and text, rows with a null conv_id are left out, other columns are ignored.
+    trusted). Every turn is rendered behind all turns before it, which takes quadratic time. For a
+    template known to look back at most `context` turns, older ones are not rendered again.
+
+    Null roles and texts are empty, turns with equal or null numbers go by role and text, rows with
+    a null conv_id are left out, other columns are ignored.
     """
     rows = conversations.filter("conv_id is not null").select(
         F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -133,5 +137,6 @@ def _digests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations and read them back: counts and digests of all turns and of the loss mask."""
-    return format_conversations(conversations).mapInPandas(
+    formatted = format_conversations(conversations, context=0)  # marked_turns formats each turn alone
+    return formatted.mapInPandas(
         _digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -157,6 +157,21 @@ def test_templates_that_rewrite_history_are_marked(spark):
     assert format_conversations(rows, template=counting).first().rewrites
 
 
+def test_templates_see_all_turns_before(spark):
+    turns = [("assistant" if i % 2 else "user", f"t{i}") for i in range(9)]  # made up
+    rows = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+
+    def numbered(turns):
+        assert turns[0][0] == "user"
+        return "".join(f"{i} {text}\n" for i, (_, text) in enumerate(turns))
+
+    got = format_conversations(rows, template=numbered).first()
+    assert got.formatted == numbered(turns) and not got.rewrites
+    assert [got.formatted[a:b] for a, b in zip(got.starts, got.ends, strict=True)] == ["t1", "t3", "t5", "t7"]
+    shortened = lambda turns: "".join(text[: 1 if i < len(turns) - 6 else None] for i, (_, text) in enumerate(turns))
+    assert format_conversations(rows, template=shortened).first().rewrites
+
+
 def test_quality_is_learnt(spark):
     rng = random.Random(4)
     good = [" ".join(rng.choices(["the", "sea", "was", "calm,", "and", "boats", "lay", "still."], k=rng.randint(20, 60))) for _ in range(150)]
