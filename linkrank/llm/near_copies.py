@@ -15,6 +15,7 @@ compared block by block, which leaves no candidate out.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -33,6 +34,8 @@ from linkrank.session import ensure_checkpoint_dir
 REGISTERS = 256
 MANTISSA_BITS = 10
 BANDS = 32
+#: With more bands than this, similar sets practically never agree in empty bands only.
+SMALL_BANDS = 8
 #: Share of registers that agree though their minima differ.
 CHANCE = 0.17 / 2**MANTISSA_BITS
 #: How far an estimate over 256 registers may fall below the truth: about four standard errors.
@@ -59,22 +62,29 @@ def _bands_for(size: float, unlike: float) -> int:
     return bands
 
 
-def band_keys(sketch: np.ndarray, size: int, similarity: float) -> np.ndarray:
-    """Keys of the bands that hold a shingle.
+def band_keys(found: np.ndarray, sketch: np.ndarray, similarity: float) -> np.ndarray:
+    """Keys under which a set, given as ascending hashes and as their sketch, meets similar ones.
 
-    Two similar sets of up to BANDS / (1 - similarity) shingles differ in fewer shingles than
-    they have bands, so some band of theirs agrees for certain. Sets near a step in the number
-    of bands take both numbers.
+    These are the bands that hold a shingle. Two similar sets of up to BANDS / (1 - similarity)
+    shingles differ in fewer shingles than they have bands, so some band of theirs agrees. Sets
+    near a step in the number of bands take both numbers.
+
+    In small sets the band that agrees may be an empty one. Those with an empty band also take
+    their smallest hashes as keys, so many that two similar sets share one for certain.
     """
-    unlike = (1 - similarity) / similarity
-    keys = []
+    size, unlike = len(found), (1 - similarity) / similarity
+    keys, empty = [], False
     for bands in sorted({_bands_for(size * f, unlike) for f in (similarity, 1.0, 1 / similarity)}):
         rows = np.ascontiguousarray(sketch).reshape(bands, -1)
         words = rows.view(np.uint64)
         key = mix(np.arange(bands, dtype=np.uint64) * np.uint64(64) + np.uint64(bands))
         for i in range(words.shape[1]):
             key = mix(key ^ words[:, i])
-        keys.append(key[rows.any(axis=1)])
+        held = rows.any(axis=1)
+        keys.append(key[held])
+        empty |= bands <= SMALL_BANDS and not held.all()
+    if empty:
+        keys.append(mix(found[: size - math.ceil(similarity * size - 1e-9) + 1]))
     return np.concatenate(keys).view(np.int64)
 
 
@@ -103,7 +113,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int, similarity: float)
             sizes.append(len(found))
             keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
             sketches.append(sketch.tobytes())
-            bands.append(band_keys(sketch, len(found), similarity))
+            bands.append(band_keys(found, sketch, similarity))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
              pa.array(sketches, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],

@@ -56,6 +56,19 @@ def test_groups_equal_brute_force(spark):
             i: (len(s), least[i], least[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
+def test_no_pair_of_short_texts_is_missed(spark, width, percent):
+    rows, want = [], {}
+    for i in range(1800):
+        words = [f"w{i}x{j}" for j in range(4 + i % 9 + width)]
+        texts = [" ".join(words[:-1]), " ".join(words)]
+        a, b = (shingle_set(t, width) for t in texts)
+        rows += [(2 * i, texts[0]), (2 * i + 1, texts[1])]
+        want[2 * i + 1] = 2 * i + (100 * len(a & b) < percent * len(a | b))
+    got = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=width, percent=percent)
+    assert {r.doc_id: r.component_id for r in got.filter("doc_id % 2 = 1").collect()} == want
+
+
 def test_large_group_spans_blocks(spark, monkeypatch):
     monkeypatch.setattr(in_blocks, "__defaults__", (8,))
     base = [f"w{i}" for i in range(120)]
