@@ -41,9 +41,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles; null ids stay."""
-    copies = near_copy_groups(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group that shares 80% of its five-word shingles; null ids stay.
+
+    Of rows that repeat an id, the smallest one stays.
+    """
+    groups = near_copy_groups(docs).select("doc_id", "kept").checkpoint()
+    copies = groups.filter("not kept").select("doc_id")
+    repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti")
+    once = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+            .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,3 +34,10 @@ def test_a_shared_line_stays_in_its_first_document_only(spark, small):
     got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_shared_lines(spark, docs, small).collect()}
     want = [texts[0], *[f"own {i}" for i in range(1, 12)], texts[12], *[""] * 11]
     assert got == {i: (t, len(t)) for i, t in zip(ids, want, strict=True)}
+
+
+def test_a_document_delivered_twice_stays_once(spark, small):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (3, "d e f"), (None, "g"), (None, "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_copies(spark, docs, small).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], *rows[3:]], key=str)
