@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import graph as G
 from linkrank.operators.rank import rank_iterations
 from linkrank.operators.report import report
 from linkrank.plans.catalog import LINK_EDGES, read_table
+from linkrank.plans.link_graph import keep_edges
 from linkrank.plans.rank_sql import chained_rank_sql
 
 
@@ -27,7 +27,7 @@ class EdgeTableGraph:
     @cached_property
     def edges(self) -> DataFrame:
         """Distinct usable pairs, persisted: N, the degrees and the iteration all read it."""
-        return G.edge_table_edges(self.table).persist(StorageLevel.MEMORY_AND_DISK)
+        return keep_edges(G.edge_table_edges(self.table), self.table)
 
     @cached_property
     def n(self) -> int:

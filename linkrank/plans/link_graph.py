@@ -21,6 +21,17 @@ from linkrank.sources import pages as P
 from linkrank.functions.text import underscore
 
 
+def keep_edges(edges: DataFrame, source: DataFrame) -> DataFrame:
+    """Persist an edge set for as long as its source has the same files.
+
+    Spark's cache is keyed by plan, and a plan names folders rather than files. The
+    constant condition tells the files, so graphs over the same files share one copy
+    and a graph over a folder that has changed since gets its own.
+    """
+    files = hashlib.md5("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
+    return edges.where(F.lit(files).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class LinkGraph:
     """Stages of the graph built from page records (a DataFrame with an ``xml`` column)."""
 
@@ -62,12 +73,9 @@ class LinkGraph:
     def edges(self) -> DataFrame:
         """E: distinct (src, dst), persisted: N, the degrees and the iteration all read it.
 
-        Spark's cache is keyed by plan, and a plan names folders rather than files. The
-        constant condition tells the files, so graphs over the same files share one copy
-        and a graph over a folder that has changed since gets its own; ``release`` drops it.
+        ``release`` drops it.
         """
-        files = hashlib.md5("\n".join(sorted(self.records.inputFiles())).encode()).hexdigest()
-        return G.distinct_edges(self.kept).where(F.lit(files).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        return keep_edges(G.distinct_edges(self.kept), self.records)
 
     def release(self) -> None:
         """Drop the cached edge set (results stay correct; they recompute on use)."""
