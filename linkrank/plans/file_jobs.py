@@ -31,8 +31,7 @@ def dump_to_adjacency(spark: SparkSession, folder: str, out_dir: str | None = No
      .select("dump_name", "byte_offset", "reason", "xml")
      .write.parquet(f"{out}/rejects"))
     sinks.write_seed_adjacency(graph.adjacency, f"{out}/adjacency")
-    written = stored.read_adjacency_files(spark, f"{out}/adjacency")
-    return written.select("title", F.size("links").alias("out_degree"), "links")
+    return graph.adjacency
 
 
 def records_to_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators.positions import with_positions
-from linkrank.plans import record_queries, stored_runs
+from linkrank.plans import edge_table, file_jobs, record_queries, stored_runs
 from linkrank.plans.pipeline import run_from_records
 
 
@@ -47,6 +47,19 @@ def test_files_that_arrive_later_are_seen(spark, folder):
     assert {r.title for r in record_queries.rank_iter1(spark, folder).collect()} == {"A", "B", "C"}
 
 
+def test_edge_files_that_arrive_later_are_seen(spark, folder):
+    for n, src in enumerate("AC", 1):
+        edges = spark.createDataFrame([(src, "B")], "src string, dst string")
+        edges.write.mode("append").parquet(f"{folder}/link_edges.parquet")
+        assert edge_table.edge_table_page_count(spark, folder).first().n == n
+
+
+def test_adjacency_keeps_titles_that_text_files_cannot_hold(spark, folder):
+    records(spark, [("", "[[B]]"), ("X\nY", "[[B]]")]).write.parquet(f"{folder}/page_records.parquet")
+    got = file_jobs.dump_to_adjacency(spark, folder).collect()
+    assert {(r.title, r.out_degree, *r.links) for r in got} == {("", 1, "B"), ("X\nY", 1, "B")}
+
+
 def test_written_files_hold_the_results(spark, small, folder):
     n = record_queries.page_count(spark, small, f"{folder}/count").first().n
     assert spark.read.text(f"{folder}/count").first().value == f"N=\t{n}"
