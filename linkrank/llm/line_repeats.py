@@ -1,8 +1,8 @@
 """Lines that many documents share, found by range-partitioned line hashes.
 
-Texts are cut into lines, and only hashes travel: they are range-partitioned by hash with
-document and position as secondary order, so equal lines lie next to each other, and even the
-copies of one very common line spread over many partitions. What comes back per document is a
+Texts are cut into lines, and only hashes travel: they are range-partitioned by hash and then
+document, so equal lines lie close together, and even the copies of one very common line spread
+over many partitions. What comes back per document is a
 compressed bitmap of the lines to drop (64 lines a word, only words with a dropped line), from
 which the text is rebuilt where it lies.
 """
@@ -50,8 +50,8 @@ def repeated_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .checkpoint())  # range partitioning reads its input twice, and texts should be cut up once
     occurrences = (lines.repartitionByRange("line", "id", "text_hash")
                    .groupBy("line", "id", "text_hash", "word").agg(F.bit_or("bit").alias("bits")))
-    firsts = occurrences.groupBy("line", "id", "text_hash").agg(F.min("word").alias("first"))
-    frequent = firsts.groupBy("line").count().filter(F.col("count") >= min_docs).select("line")
+    holders = occurrences.select("line", "id", "text_hash").distinct()
+    frequent = holders.groupBy("line").count().filter(F.col("count") >= min_docs).select("line")
     repeated = occurrences.join(frequent, "line")
     if keep_first:
         owners = repeated.groupBy("line").agg(F.min(F.struct("id", "text_hash")).alias("owner"))
