@@ -9,8 +9,11 @@ from linkrank.llm.inner_products import top_inner_products
 from linkrank.llm.line_repeats import drop_repeated_lines
 from linkrank.llm.mixing import mix_sources
 from linkrank.llm.near_copies import near_copy_groups
+from linkrank.llm.phrases import top_phrases
 from linkrank.llm.pieces import decode_ids, encode_texts, piece_model
 from linkrank.llm.quality import quality_scores
+from linkrank.llm.ranked_search import rank_documents
+from linkrank.llm.repeated_spans import remove_repeated_spans
 from linkrank.llm.sharding import assign_shards
 from linkrank.llm.url_rules import judge_urls, rule_table
 from linkrank.llm.vector_copies import near_vectors
@@ -86,3 +89,21 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, repeated or left out so that large sources weigh less, in random order."""
     return mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes that a repeated string of 400 bytes covers."""
+    kept = remove_repeated_spans(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", F.col("n_removed").cast("long").alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match every benchmark item best."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return rank_documents(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return top_phrases(spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text"))
