@@ -6,9 +6,10 @@ phrase occurs more often, and the part before the cut is already known. So only
 bound reaches the worst score that can still matter are continued. That bar starts high; it is
 lowered until enough phrases of every language stand above it.
 
-Words travel as 64-bit hashes. The texts are read three times: to count words, to count pairs of
-frequent words, and to gather the windows of up to four words whose neighbours are frequent pairs.
-Growth then works on these windows alone.
+Words travel as 64-bit hashes. A phrase can only be frequent if its parts are, so the texts are read
+once for each length, counting what is left of the length before; longer phrases are first counted
+in 32-bit buckets, which take little space and never count too few. What remains are the windows of
+frequent triples. The growth works on these alone.
 """
 
 from __future__ import annotations
@@ -54,128 +55,124 @@ def _runs(batch: pa.RecordBatch, hasher: TermHasher) -> Iterator[tuple[str, np.n
                 yield lang, data, starts, words, np.append(piece[1:] == piece[:-1], False)
 
 
-def _count(batches: Iterator[pa.RecordBatch], step: str, frequent: KeyFilter | None, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Count words, pairs of frequent words or windows of frequent pairs, added up within the task."""
+def _spelled(data: np.ndarray, starts: np.ndarray) -> list[str]:
+    """The words that start at these bytes."""
+    ends = np.flatnonzero(np.isin(data, list(BLANKS + BREAKS)))
+    ends = np.append(ends, len(data))[np.searchsorted(ends, starts)]
+    return [data[a:b].tobytes().lower().decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+
+def _count(batches: Iterator[pa.RecordBatch], step: str, frequent: KeyFilter | None) -> Iterator[pa.RecordBatch]:
+    """Count words, pairs or windows, added up within the task; rows without a language count buckets."""
     hasher, tallies, told = TermHasher(BLANKS + BREAKS), {}, set()
 
-    def out(lang: str, rows: np.ndarray, keys: np.ndarray, sums: np.ndarray, texts: list[str] | None = None) -> pa.RecordBatch:
-        columns = {"lang": pa.array([lang] * len(keys), pa.string()), "key": keys.view(np.int64), "n": sums,
-                   "text": pa.array(texts or [None] * len(keys), pa.string())}
-        columns |= {name: rows[:, i].view(np.int64) for i, name in enumerate(WORDS[: rows.shape[1]])}
-        columns |= {name: np.zeros(len(keys), np.int64) for name in WORDS[rows.shape[1] :]}
-        return pa.RecordBatch.from_arrays([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
+    def out(lang: str | None, rows: np.ndarray, sums: np.ndarray, texts: list[str] | None = None) -> pa.RecordBatch:
+        words = [rows[:, i].view(np.int64) if i < rows.shape[1] else np.zeros(len(rows), np.int64) for i in range(4)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(rows), pa.string()), *map(pa.array, words), pa.array(texts or [None] * len(rows), pa.string()), pa.array(sums)],
+            ["lang", *WORDS, "text", "n"])
+
+    def add(lang: str | None, *words: np.ndarray) -> Iterator[pa.RecordBatch]:
+        tally = tallies.setdefault(lang, Tally())
+        if len(words[0]) and tally.add(np.stack(words, axis=1), _keys(lang, *words) if lang is not None else words[0]):
+            yield out(lang, *tally.take())
 
     for batch in batches:
         for lang, data, starts, words, joined in _runs(batch, hasher):
-            tally = tallies.setdefault(lang, Tally())
+            second, third, fourth = (np.append(words[i:], np.zeros(i, np.uint64))[: len(words)] for i in (1, 2, 3))
             if step == "words":
-                rows, keys = words[:, None], _keys(lang, words)
-            else:
-                first, second = words[:-1], words[1:]
-                if step == "pairs":
-                    known = frequent.has(_keys(lang, words))
-                    at = np.flatnonzero(joined[:-1] & known[:-1] & known[1:])
-                    new, where = np.unique(words[known], return_index=True)
-                    fresh = [i for i, word in enumerate(new.tolist()) if (lang, word) not in told]
-                    if len(told) > tally.most:
+                yield from add(lang, words)
+            elif step == "pair buckets":
+                known = frequent.has(_keys(lang, words))
+                at = np.flatnonzero(joined & known & np.append(known[1:], False))
+                yield from add(None, _keys(lang, words[at], second[at]) >> np.uint64(32))
+            elif step == "pairs":
+                linked = joined & frequent.has(_keys(lang, words, second))
+                yield from add(lang, words[linked], second[linked])
+                at = np.flatnonzero(linked & np.append(linked[1:], False))
+                yield from add(None, _keys(lang, words[at], second[at], third[at]) >> np.uint64(32))
+                used = np.flatnonzero(linked | np.append(False, linked[:-1]))
+                new, first = np.unique(words[used], return_index=True)
+                fresh = [i for i, word in enumerate(new.tolist()) if (lang, word) not in told]
+                if fresh:  # a word's spelling, usually once from each task
+                    if len(told) > 1_000_000:
                         told.clear()
                     told.update((lang, word) for word in new[fresh].tolist())
-                    if fresh:  # a frequent word's spelling, once from each task
-                        begins = starts[known][where[fresh]]
-                        gaps = np.append(np.flatnonzero(~hasher._in_word[data]), len(data))
-                        ends = gaps[np.searchsorted(gaps, begins)]
-                        spelled = [data[a:b].tobytes().lower().decode() for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-                        yield out(lang, new[fresh][:, None], _keys(lang, new[fresh]), np.zeros(len(fresh), np.int64), spelled)
-                    rows = np.stack([first[at], second[at]], axis=1)
-                else:
-                    linked = np.append(joined[:-1] & frequent.has(_keys(lang, first, second)), [False] * 3)
-                    at = np.flatnonzero(linked[:-3] & linked[1:-2])
-                    padded = np.append(words, np.zeros(3, np.uint64))
-                    last = np.where(linked[at + 2], padded[at + 3], np.uint64(0))
-                    rows = np.stack([padded[at], padded[at + 1], padded[at + 2], last], axis=1)
-                keys = _keys(lang, *rows.T)
-            if len(keys) and tally.add(rows, keys):
-                yield out(lang, *tally.take())
+                    yield out(lang, new[fresh][:, None], np.zeros(len(fresh), np.int64), _spelled(data, starts[used[first[fresh]]]))
+            else:
+                triple = joined & np.append(joined[1:], False) & frequent.has(_keys(lang, words, second, third))
+                last = np.where(np.append(triple[1:], False), fourth, np.uint64(0))
+                yield from add(lang, words[triple], second[triple], third[triple], last[triple])
     for lang, tally in tallies.items():
         if found := tally.take():
             yield out(lang, *found)
 
 
 def _counted(docs: DataFrame, step: str, frequent: KeyFilter | None = None) -> DataFrame:
-    fields = [("lang", pa.string()), ("key", pa.int64()), ("text", pa.string()), ("n", pa.int64()), *((w, pa.int64()) for w in WORDS)]
-    counts = docs.mapInArrow(partial(_count, step=step, frequent=frequent, schema=pa.schema(fields)),
-                             "lang string, key long, text string, n long, w1 long, w2 long, w3 long, w4 long")
-    return counts.groupBy("lang", "key", *WORDS).agg(F.sum("n").alias("n"), F.min("text").alias("text"))
+    counts = docs.mapInArrow(partial(_count, step=step, frequent=frequent),
+                             "lang string, w1 long, w2 long, w3 long, w4 long, text string, n long")
+    return counts.groupBy("lang", *WORDS, "text").agg(F.sum("n").alias("a"))
+
+
+def _buckets(counts: DataFrame, min_count: int) -> KeyFilter:
+    """The filter of all phrases in buckets with enough occurrences."""
+    return KeyFilter(counts.filter((F.col("a") >= min_count) & F.col("lang").isNull()).select(F.shiftleft("w1", 32).alias("key")), "key")
+
+
+def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Filter keys of single words."""
+    for batch in batches:
+        langs, words = np.array(batch["lang"].to_pylist(), dtype=object), batch["w1"].to_numpy().view(np.uint64)
+        for lang in set(langs.tolist()):
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(lang, words[langs == lang]).view(np.int64))], ["key"])
+
+
+def _score(a: Column, both: Column) -> Column:
+    """floor(2,000,000 * a / both), exact for all 64-bit counts."""
+    return F.call_function("div", a.cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(7,0)"), both)
 
 
-def _score(a: str, left: str | Column, right: str | Column) -> Column:
-    """floor(2,000,000 * a / (left + right)), exact for all 64-bit counts."""
+def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """Phrases with the score and parts of their worst cut, and the bound for all that begins with them.
+
+    Both tables hold `lang`, the array `words` and the count `a`.
+    """
+    cuts = F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda k: F.struct(
+        k.alias("k"), F.slice("words", 1, k).alias("left"), F.slice("words", k + 1, F.size("words") - k).alias("right")))
+    parts = (phrases.select("lang", "words", "a", F.explode(cuts).alias("cut"))
+             .select("lang", "words", "a", "cut.k", F.explode(F.array(
+                 F.struct(F.lit(True).alias("left"), F.col("cut.left").alias("part")),
+                 F.struct(F.lit(False).alias("left"), F.col("cut.right").alias("part")))).alias("of"))
+             .select("lang", "words", "a", "k", "of.left", "of.part"))
     wide = "decimal(20,0)"
-    both = (F.col(left) if isinstance(left, str) else left).cast(wide) + (F.col(right) if isinstance(right, str) else right).cast(wide)
-    return F.call_function("div", F.col(a).cast(wide) * F.lit(SCALE).cast("decimal(7,0)"), both)
-
-
-def _worst(*cuts: tuple[str, str]) -> Column:
-    """The cut with the lowest score; of equal ones the first."""
-    scored = [F.struct(_score("a", left, right).alias("score"), F.lit(k).alias("k"), F.col(left).alias("l"), F.col(right).alias("r"))
-              for k, (left, right) in enumerate(cuts, 1)]
-    return F.least(*scored) if len(scored) > 1 else scored[0]
-
-
-def _named(counts: DataFrame, words: list[str], name: str) -> DataFrame:
-    """Counts of phrases, to be joined on these words."""
-    return counts.select("lang", *[F.col(old).alias(new) for old, new in zip(WORDS, words, strict=False)], F.col("a").alias(name))
-
-
-def _continued(windows: DataFrame, shorter: DataFrame, size: int, min_count: int) -> DataFrame:
-    """Counts of the phrases that continue an open phrase, or that would make a good one redundant."""
-    own = WORDS[:size]
-    opened = shorter.filter("bound >= bar").select("lang", *own[:-1], F.lit(True).alias("opened"))
-    good = shorter.filter("score >= bar").select("lang", *[F.col(w).alias(to) for w, to in zip(WORDS, own[1:], strict=False)],
-                                                 F.lit(True).alias("covers"))
-    found = windows if size < 4 else windows.filter("w4 <> 0")
-    return (found.join(opened, ["lang", *own[:-1]], "left").join(good, ["lang", *own[1:]], "left")
-            .filter("opened or covers")
-            .groupBy("lang", *own).agg(F.sum("n").alias("a"), F.max("opened").alias("opened")).filter(F.col("a") >= min_count))
-
-
-def _unspoilt(phrases: DataFrame, longer: DataFrame, size: int, percent: int) -> DataFrame:
-    """Good phrases of `size` words that aren't nearly always part of a longer one."""
-    own = WORDS[:size]
-    around = reduce(DataFrame.unionByName, [
-        longer.select("lang", *[F.col(w).alias(to) for w, to in zip(WORDS[at:], own, strict=False)], F.col("a").alias("longer"))
-        for at in (0, 1)]).groupBy("lang", *own).agg(F.max("longer").alias("longer"))
-    return (phrases.filter("score >= bar").join(around, ["lang", *own], "left")
-            .filter(F.expr(f"longer is null or 100 * cast(longer as decimal(20,0)) < {percent} * cast(a as decimal(20,0))")))
-
-
-def _above_bar(windows: DataFrame, ones: DataFrame, pairs: DataFrame, bars: DataFrame, min_count: int, percent: int) -> DataFrame:
-    """All phrases that score at least their language's bar and aren't part of longer ones."""
-    windows = windows.join(bars.select("lang"), "lang", "left_semi")
-    twos = pairs.join(bars, "lang")
-    threes = (_continued(windows, twos, 3, min_count)
-              .join(_named(ones, ["w1"], "f1"), ["lang", "w1"], "left").join(_named(ones, ["w3"], "f3"), ["lang", "w3"], "left")
-              .join(_named(pairs, ["w1", "w2"], "f12"), ["lang", "w1", "w2"], "left")
-              .join(_named(pairs, ["w2", "w3"], "f23"), ["lang", "w2", "w3"], "left")
-              .join(bars, "lang").withColumn("cut", _worst(("f1", "f23"), ("f12", "f3")))
-              .withColumn("bound", F.least(_score("a", "f1", "a"), _score("a", "f12", "a")))
-              .select("lang", "w1", "w2", "w3", "a", "bar", "bound", "cut.score", "cut.l", "cut.r")
-              .checkpoint())
-    fours = _continued(windows, threes, 4, min_count).checkpoint()
-    ends = (windows.join(fours.filter("opened").select("lang", *[F.col(w).alias(to) for w, to in zip(WORDS[1:], WORDS, strict=False)])
-                         .distinct(), ["lang", "w1", "w2", "w3"], "left_semi")
-            .groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("a")))
-    whole = (fours.filter("opened")
-             .join(_named(ones, ["w1"], "f1"), ["lang", "w1"]).join(_named(ones, ["w4"], "f4"), ["lang", "w4"])
-             .join(_named(pairs, ["w1", "w2"], "f12"), ["lang", "w1", "w2"]).join(_named(pairs, ["w3", "w4"], "f34"), ["lang", "w3", "w4"])
-             .join(_named(threes, ["w1", "w2", "w3"], "f123"), ["lang", "w1", "w2", "w3"])
-             .join(_named(ends, ["w2", "w3", "w4"], "f234"), ["lang", "w2", "w3", "w4"])
-             .join(bars, "lang").withColumn("cut", _worst(("f1", "f234"), ("f12", "f34"), ("f123", "f4")))
-             .select("lang", *WORDS, "a", "cut.score", "cut.l", "cut.r", "bar").filter("score >= bar"))
-    kept = [_unspoilt(twos, threes, 2, percent), _unspoilt(threes, fours, 3, percent), whole]
-    none = F.lit(0).cast("long")
-    return reduce(DataFrame.unionByName, [
-        part.select("lang", *[F.col(w) if w in part.columns else none.alias(w) for w in WORDS], "a", "l", "r", "score") for part in kept])
+    scored = (parts.join(counts.select("lang", F.col("words").alias("part"), F.col("a").alias("times")), ["lang", "part"])
+              .groupBy("lang", "words", "a", "k")
+              .agg(F.max(F.when(F.col("left"), F.col("times"))).alias("l"), F.max(F.when(~F.col("left"), F.col("times"))).alias("r"))
+              .withColumns({"score": _score(F.col("a"), F.col("l").cast(wide) + F.col("r").cast(wide)),
+                            "bound": _score(F.col("a"), F.col("l").cast(wide) + F.col("a").cast(wide))}))
+    return (scored.groupBy("lang", "words", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"), F.min("bound").alias("bound"))
+            .select("lang", "words", "a", "bound", "cut.score", "cut.l", "cut.r"))
+
+
+def _above_bar(windows: DataFrame, counts: DataFrame, shorter: DataFrame, bars: DataFrame, min_count: int, percent: int) -> DataFrame:
+    """All phrases that score at least their language's bar and aren't part of longer ones.
+
+    `shorter` holds the scored phrases of two and three words; those of four are grown from here.
+    """
+    known = shorter.join(bars, "lang")
+    triples = known.filter("size(words) = 3 and bound >= bar")
+    opened = triples.select("lang", F.col("words").alias("start"), F.lit(True).alias("opened"))
+    good = triples.filter("score >= bar").select("lang", F.col("words").alias("end"), F.lit(True).alias("covers"))
+    fours = (windows.filter("w4 <> 0").withColumns({"start": F.array(*WORDS[:3]), "end": F.array(*WORDS[1:])})
+             .join(opened, ["lang", "start"], "left").join(good, ["lang", "end"], "left").filter("opened or covers")
+             .select("lang", F.array(*WORDS).alias("words"), "a", "opened").filter(F.col("a") >= min_count).checkpoint())
+    whole = _scored(fours.filter("opened"), counts).join(bars, "lang")
+    longer = (known.filter("size(words) = 3").select("lang", "words", "a").unionByName(fours.select("lang", "words", "a"))
+              .select("lang", "a", F.explode(F.array(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)"))).alias("words"))
+              .groupBy("lang", "words").agg(F.max("a").alias("longer")))
+    return (known.unionByName(whole).filter("score >= bar").join(longer, ["lang", "words"], "left")
+            .filter(F.expr(f"longer is null or 100 * cast(longer as decimal(20,0)) < {percent} * cast(a as decimal(20,0))"))
+            .select("lang", "words", "a", "l", "r", "score"))
 
 
 def top_phrases(docs: DataFrame, top: int = 2000, min_count: int = 30, percent: int = 80,
@@ -196,36 +193,39 @@ def top_phrases(docs: DataFrame, top: int = 2000, min_count: int = 30, percent:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("string").alias("text")).filter("text <> ''")
-    words = _counted(texts, "words").select("lang", "key", "w1", F.col("n").alias("a")).checkpoint()
+    words = _counted(texts, "words").select("lang", F.array("w1").alias("words"), "w1", "a").checkpoint()
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     ones = words.filter(F.col("a") >= min_count)
-    counted = _counted(texts, "pairs", KeyFilter(ones, "key")).filter(F.col("text").isNotNull() | (F.col("n") >= min_count)).checkpoint()
-    spelling = counted.filter("text is not null").select("lang", "w1", "text")
-    pairs = (counted.filter("text is null").select("lang", "key", "w1", "w2", F.col("n").alias("a"))
-             .join(_named(ones, ["w1"], "l"), ["lang", "w1"]).join(_named(ones, ["w2"], "r"), ["lang", "w2"])
-             .withColumns({"score": _score("a", "l", "r"), "bound": _score("a", "l", "a")}).checkpoint())
-    windows = _counted(texts, "windows", KeyFilter(pairs, "key")).select("lang", *WORDS, "n").checkpoint()
-
-    langs, reach, settled = pairs.select("lang").distinct(), top, []
+    keys = ones.mapInArrow(_word_keys, "key long")
+    pairs = _buckets(_counted(texts, "pair buckets", KeyFilter(keys, "key")), min_count)
+    counted = _counted(texts, "pairs", pairs).filter(F.col("text").isNotNull() | (F.col("a") >= min_count)).checkpoint()
+    spelling = counted.filter("text is not null").select("lang", F.col("w1").alias("word"), "text")
+    twos = counted.filter("lang is not null and text is null").select("lang", F.array("w1", "w2").alias("words"), "a")
+    windows = _counted(texts, "windows", _buckets(counted, min_count)).drop("text").checkpoint()
+    threes = (windows.groupBy("lang", F.array("w1", "w2", "w3").alias("words")).agg(F.sum("a").alias("a"))
+              .filter(F.col("a") >= min_count))
+    counts = ones.select("lang", "words", "a").unionByName(twos).unionByName(threes).checkpoint()
+    shorter = _scored(counts.filter("size(words) > 1"), counts).checkpoint()
+
+    langs, reach, settled = shorter.select("lang").distinct(), 4 * top, []
     best = Window.partitionBy("lang").orderBy(F.desc("score"))
     while not langs.isEmpty():
-        lowest = (pairs.join(langs, "lang", "left_semi").withColumn("at", F.row_number().over(best)).filter(F.col("at") <= reach)
+        lowest = (shorter.join(langs, "lang", "left_semi").withColumn("at", F.row_number().over(best)).filter(F.col("at") <= reach)
                   .groupBy("lang").agg(F.min("score").alias("lowest"), F.count("*").alias("n")))
         bars = lowest.select("lang", F.when(F.col("n") < reach, 0).otherwise(F.col("lowest")).alias("bar")).checkpoint()
-        found = _above_bar(windows, ones, pairs, bars, min_count, percent).checkpoint()
+        found = _above_bar(windows, counts, shorter, bars, min_count, percent).checkpoint()
         enough = (bars.join(found.groupBy("lang").count(), "lang", "left")
                   .filter((F.col("count") >= top) | (F.col("bar") == 0)).select("lang").checkpoint())
         settled.append(found.join(enough, "lang", "left_semi"))
         langs = langs.join(enough, "lang", "left_anti").checkpoint()
         reach *= 8
-    none = pairs.limit(0).select("lang", "w1", "w2", F.col("w1").alias("w3"), F.col("w1").alias("w4"), "a", "l", "r", "score")
-    found = reduce(DataFrame.unionByName, settled, none)
+    found = reduce(DataFrame.unionByName, settled, shorter.limit(0).select("lang", "words", "a", "l", "r", "score"))
 
     order = [F.desc("score"), F.desc("a")]
     found = found.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= top)
-    for word in WORDS:
-        found = found.join(spelling.select("lang", F.col("w1").alias(word), F.col("text").alias(f"{word}_text")), ["lang", word], "left")
-    found = found.withColumn("phrase", F.concat_ws(" ", *[f"{word}_text" for word in WORDS]))
+    spelled = (found.select("*", F.posexplode("words").alias("at", "word")).join(spelling, ["lang", "word"])
+               .groupBy("lang", "words", "a", "l", "r", "score")
+               .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "text"))), lambda x: x["text"]), " ").alias("phrase")))
     position = F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase"))
-    return (found.withColumn("rank", position).filter(F.col("rank") <= top).join(totals, "lang")
+    return (spelled.withColumn("rank", position).filter(F.col("rank") <= top).join(totals, "lang")
             .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.text_runs import short_slices
 from linkrank.llm.word_hashes import mix
-from linkrank.session import ensure_checkpoint_dir
+from linkrank.session import scratch_path
 
 #: Bytes hashed at once, and bytes of stretches sorted at once; positions and names must fit in 21 bits.
 PIECE, SORTED = 2 << 20, 1 << 20
@@ -209,6 +209,13 @@ def _sort_stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
         yield spans()
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written to the shared folder and read again; column files take a third of a checkpoint's space."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def repeated_spans(docs: DataFrame, width: int = 400, key_width: int | None = None, most: int = MOST) -> DataFrame:
     """Spans (`start`, `end`) of all bytes covered by a string of `width` bytes that also starts elsewhere.
 
@@ -217,32 +224,37 @@ def repeated_spans(docs: DataFrame, width: int = 400, key_width: int | None = No
     key_width = key_width or max(width // 4, 1)
     texts = docs.filter(F.octet_length("text") >= width)
     id_type = docs.schema["id"].dataType.simpleString()
-    stretches = texts.mapInArrow(partial(_cut, width=width, key_width=key_width),
-                                 f"id {id_type}, text_hash long, first long, windows long, key long, whole long").checkpoint()
+    stretches = _stored(texts.mapInArrow(partial(_cut, width=width, key_width=key_width),
+                                         f"id {id_type}, text_hash long, first long, windows long, key long, whole long"), "stretches")
     shared = stretches.groupBy("key").count().filter("count > 1").select("key")
-    stretches = stretches.join(shared, "key", "left_semi").checkpoint()
+    stretches = _stored(stretches.join(shared, "key", "left_semi"), "shared-stretches")
     kinds = stretches.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "first", "windows")).alias("one"))
     whole = (stretches.join(kinds.filter("n > 1").select("key", "whole"), ["key", "whole"], "left_semi")
              .select("id", "text_hash", F.col("first").alias("start"), (F.col("first") + F.col("windows") + width - 1).alias("end")))
 
-    mixed = kinds.groupBy("key").count().filter("count > 1").select("key", (F.col("count") > most).alias("common"))
+    mixed = _stored(kinds.groupBy("key").count().filter("count > 1").select("key", (F.col("count") > most).alias("common")), "mixed-keys")
     parts = (kinds.join(mixed, "key").select("one.id", "one.text_hash", F.struct(
         "key", "one.first", "one.windows", (F.col("n") == 1).alias("once"), "common").alias("part"))
         .groupBy("id", "text_hash").agg(F.collect_list("part").alias("parts")))
     same = texts["id"].eqNullSafe(parts["id"]) & (texts["text_hash"] == parts["text_hash"])
-    pieces = (texts.dropDuplicates(["id", "text_hash"]).join(parts, same).select(texts["id"], texts["text_hash"], "text", "parts")
+    pieces = (texts.join(parts, same).select(texts["id"], texts["text_hash"], "text", "parts")
               .mapInArrow(partial(_with_text, width=width),
-                          f"id {id_type}, text_hash long, key long, first long, once boolean, stretch binary").checkpoint())
+                          f"id {id_type}, text_hash long, key long, first long, once boolean, stretch binary"))
+    common = not mixed.filter("common").isEmpty()
+    if common:
+        pieces = pieces.checkpoint()
     in_order = pieces.filter("stretch is not null").repartition("key").sortWithinPartitions("key")
-    sorted_ = in_order.mapInArrow(partial(_sort_stretches, width=width), f"id {id_type}, text_hash long, start long, end long")
-    windows = pieces.filter("stretch is null")
-    counted = (windows.join(windows.groupBy("key").count().filter("count > 1"), "key", "left_semi").filter("once")
-               .select("id", "text_hash", F.col("first").alias("start"), (F.col("first") + width).alias("end")))
+    found = whole.unionByName(in_order.mapInArrow(partial(_sort_stretches, width=width), f"id {id_type}, text_hash long, start long, end long"))
+    if common:
+        windows = pieces.filter("stretch is null").distinct()
+        found = found.unionByName(
+            windows.join(windows.groupBy("key").count().filter("count > 1"), "key", "left_semi").filter("once")
+            .select("id", "text_hash", F.col("first").alias("start"), (F.col("first") + width).alias("end")))
 
     order = Window.partitionBy("id", "text_hash").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(F.col("start") <= reached, 0).otherwise(1)
-    return (whole.unionByName(sorted_).unionByName(counted).distinct()
+    return (found.distinct()
             .withColumn("new", new).withColumn("span", F.sum("new").over(order))
             .groupBy("id", "text_hash", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span"))
 
@@ -258,7 +270,6 @@ def remove_repeated_spans(docs: DataFrame, width: int = 400, id_col: str = "doc_
     empty. Rows that repeat a document repeat its strings. Windows of a key with more than `most`
     different surroundings are compared by hash, spread over all tasks.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     spans = repeated_spans(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text")), width, most=most)
     found = spans.groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash")).agg(

@@ -56,10 +56,10 @@ class Tally:
         if len(keys):
             self.add(rows, keys, sums)
 
-    def take(self) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-        """Rows, hashes and sums so far; the tally is empty afterwards."""
+    def take(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """Rows and sums so far; the tally is empty afterwards."""
         if not self.parts:
             return None
         self._merge()
         found, self.parts, self.size = self.parts[0] if self.parts else None, [], 0
-        return found
+        return found and (found[0], found[2])
