@@ -17,6 +17,7 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 # between title and rank, and the count line's prefix.
 ADJACENCY_SEPARATOR = "    "
 RANK_SEPARATOR = "\t"
+REST = "_rest"  # folder beside text files for the rows that fit no line
 COUNT_PREFIX = "N=\t"
 
 # A decimal or scientific number such as 1.0, 0.455, .5 or 1.5E-4.

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.files import OutputFolder, path_exists
 from linkrank.operators import graph as G
 from linkrank.operators import sinks
-from linkrank.plans.catalog import PAGE_RECORDS, read_table
+from linkrank.plans.catalog import DUMP_CHUNKS, PAGE_RECORDS, read_table
 from linkrank.plans.link_graph import LinkGraph
-from linkrank.plans.pipeline import run_from_records
+from linkrank.plans.pipeline import replace_run, run_from_records
 from linkrank.session import scratch_path
 from linkrank.sources import stored
+from linkrank.sources.records import frame_chunks
 
 
 def dump_to_adjacency(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -50,11 +52,16 @@ def adjacency_roundtrip(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def rank_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """(title, rank) of the final ranks, written as title tab rank and read back."""
+    """(title, rank) of the final ranks, written as title tab rank and read back.
+
+    Ranks that the folder holds from an earlier run are replaced.
+    """
     graph = LinkGraph(read_table(spark, folder, PAGE_RECORDS))
-    out = out_dir or scratch_path(spark, "ranks")
-    sinks.write_ranks(graph.ranks[8], out)
-    return stored.read_rank_files(spark, out)
+    output = OutputFolder(spark, out_dir or scratch_path(spark, "ranks"))
+    run = output.begin()
+    sinks.write_ranks(graph.ranks[8], run)
+    output.publish(run)
+    return stored.read_rank_files(spark, output.current())
 
 
 def count_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -63,3 +70,20 @@ def count_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None
     out = out_dir or scratch_path(spark, "count")
     sinks.write_count(G.page_count(graph.edges), out)
     return stored.read_count_file(spark, out)
+
+
+def rerun_over_old_output(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """(iteration, title, rank, links): the ranked adjacency in a folder after a second run replaced the first.
+
+    The first run ranks the dump files with damping 0.5 in ten iterations, the second one the page
+    records with the usual settings. Only the second run's files remain.
+    """
+    output = OutputFolder(spark, out_dir or scratch_path(spark, "replaced-run"))
+    replace_run(frame_chunks(read_table(spark, folder, DUMP_CHUNKS)).withColumnRenamed("start", "byte_offset"),
+                output, damping=0.5, iterations=10)
+    replace_run(read_table(spark, folder, PAGE_RECORDS), output)
+    output.remove_replaced()
+    ranked = f"{output.current()}/adjacency_ranked"
+    if not path_exists(spark, ranked):  # a graph without links
+        return spark.createDataFrame([], "iteration int, title string, rank double, links array<string>")
+    return stored.read_ranked_adjacencies(spark, ranked)

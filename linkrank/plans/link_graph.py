@@ -8,13 +8,13 @@ share scans and exchanges instead of rebuilding the graph.
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.files import input_version
 from linkrank.operators import graph as G
 from linkrank.operators.rank import DAMPING, ITERATIONS, rank_iterations
 from linkrank.sources import pages as P
@@ -25,11 +25,11 @@ def keep_edges(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Persist an edge set for as long as its source has the same files.
 
     Spark's cache is keyed by plan, and a plan names folders rather than files. The
-    constant condition tells the files, so graphs over the same files share one copy
-    and a graph over a folder that has changed since gets its own.
+    constant condition tells the files' version, so graphs over the same files share one
+    copy, and a graph over a folder or file that has changed since gets its own.
     """
-    files = hashlib.md5("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
-    return edges.where(F.lit(files).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    version = F.lit(input_version(source) or "")
+    return edges.where(version.isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 class LinkGraph:

@@ -7,7 +7,7 @@ Output folder layout (each a directory of part files)::
     count/                 'N=' tab n
     state/iteration=k/     each iteration's ranks as parquet: the restart points
     ranks/iteration=k/     title tab rank, one folder per iteration
-    adjacency_ranked/iteration=k/  ranked adjacency after each iteration, title byte order
+    adjacency_ranked/iteration=k/  ranked adjacency after each iteration, title byte order (if asked for)
     reports/iteration=k/   title tab rank of the report, highest first, apart from the rank files
 
 Each iteration's ranks are also written as parquet under ``state/iteration=k``;
@@ -28,6 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.files import OutputFolder, input_version, path_exists
 from linkrank.operators import graph as G
 from linkrank.operators import sinks
 from linkrank.operators.rank import (DAMPING, ITERATIONS, initial_ranks, prepare_graph, rank_step,
@@ -37,14 +38,6 @@ from linkrank.plans.link_graph import LinkGraph
 from linkrank.sources import stored
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (any Hadoop-supported scheme)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -103,18 +96,22 @@ def run_iterations(spark: SparkSession, edges: DataFrame, n: int, out_dir: str,
         (ranks_by_iteration(out)
          .select("iteration", sinks.rank_line(F.col("title"), F.col("rank")).alias("value"))
          .write.partitionBy("iteration").text(target))
-    target, _ = _step(spark, f"{base}/adjacency_ranked", resume)
-    if adjacency is not None and target:
-        sinks.write_ranked_adjacencies(adjacency, ranks_by_iteration(out), target)
+    if adjacency is not None:
+        target, _ = _step(spark, f"{base}/adjacency_ranked", resume)
+        if target:
+            sinks.write_ranked_adjacencies(adjacency, ranks_by_iteration(out), target)
     graph.unpersist()
     return out
 
 
 def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
                      iterations: int = ITERATIONS, at: Sequence[int] = REPORT_ITERATIONS,
-                     factor: float = FACTOR, resume: bool = True) -> DataFrame:
+                     factor: float = FACTOR, resume: bool = True, ranked_adjacency: bool = False) -> DataFrame:
     """Run everything from framed page records; return the report rows.
 
+    With ``ranked_adjacency`` the run also keeps the adjacency with the ranks of every
+    iteration, which takes as many times the graph's space.
+
     ``records`` needs an ``xml`` column; any other columns (such as dump_name and
     byte_offset) are kept on the quarantined rejects. Records are parsed once:
     the parse is persisted (without the XML of good pages) and feeds both the
@@ -143,7 +140,7 @@ def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
     # The stored edges are the graph from here on: later stages never re-parse XML, and titles
     # that lines of text can't hold (empty, or with a line feed) keep their links.
     edges = spark.read.parquet(edges_path)
-    stored_adj = G.adjacency(edges).select("title", "links")
+    stored_adj = G.adjacency(edges).select("title", "links") if ranked_adjacency else None
 
     count_target, count_path = _step(spark, f"{base}/count", resume)
     if count_target:
@@ -163,14 +160,26 @@ def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
     return reported
 
 
+def replace_run(records: DataFrame, output: OutputFolder, **settings) -> DataFrame:
+    """Run everything into an output folder and make this its valid run; return the report rows.
+
+    Whatever the folder held before is neither resumed nor extended. Settings are those of
+    ``run_from_records``; the ranked adjacency of every iteration is kept.
+    """
+    run = output.begin()
+    reported = run_from_records(records, run, ranked_adjacency=True, **settings)
+    output.publish(run)
+    return reported
+
+
 def _run_folder(records: DataFrame, out_dir: str, settings: list) -> str:
     """The folder of the run with these settings and input files: ``out_dir``, or one in it if another run has that.
 
     So a rerun resumes its own steps only. Records that come from no file are told by their content.
     """
     spark = records.sparkSession
-    told = sorted(records.inputFiles()) or [str(records.agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64("xml").cast("decimal(38,0)"))).first())]
+    told = input_version(records) or str(records.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("xml").cast("decimal(38,0)"))).first())
     name = hashlib.md5(repr((settings, told)).encode()).hexdigest()
     target, path = _step(spark, f"{out_dir}/settings", resume=True)
     if target:

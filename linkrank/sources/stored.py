@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import (ADJACENCY_SEPARATOR, COUNT_PATTERN, RANK_SEPARATOR,
+from linkrank.files import path_exists
+from linkrank.functions.text import (ADJACENCY_SEPARATOR, COUNT_PATTERN, RANK_SEPARATOR, REST,
                                      is_blank, is_number, trim_blank)
 
 
@@ -93,14 +94,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def _with_rest(rows: DataFrame, path: str) -> DataFrame:
+    """Rows read from text files, and those beside them that fit no line."""
+    rest = f"{path.rstrip('/')}/{REST}"
+    if not path_exists(rows.sparkSession, rest):
+        return rows
+    return rows.unionByName(rows.sparkSession.read.parquet(rest).select(rows.columns))
+
+
 def read_adjacency_files(spark: SparkSession, path: str) -> DataFrame:
     """(title, rank, links) of every valid line in the adjacency files under ``path``."""
-    return adjacency_rows(read_lines(spark, path))
+    return _with_rest(adjacency_rows(read_lines(spark, path)), path)
+
+
+def read_ranked_adjacencies(spark: SparkSession, path: str) -> DataFrame:
+    """(iteration, title, rank, links) of the adjacency files of all iterations under ``path``."""
+    lines = spark.read.schema("line string, iteration int").text(path)
+    return _with_rest(adjacency_rows(lines).select("iteration", "title", "rank", "links"), path)
 
 
 def read_rank_files(spark: SparkSession, path: str) -> DataFrame:
     """(title, rank) of every valid line in the rank files under ``path``."""
-    return rank_rows(read_lines(spark, path))
+    return _with_rest(rank_rows(read_lines(spark, path)), path)
 
 
 def read_count_file(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tests.model import Model, report
 
 def test_records_to_reports_and_files(spark, small):
     out = tempfile.mkdtemp(prefix="linkrank-run-")
-    got = file_jobs.records_to_reports(spark, small, out)
+    got = run_from_records(read_table(spark, small, "page_records"), out, ranked_adjacency=True)
     m = Model([r.xml for r in read_table(spark, small, "page_records").collect()])
     n, history = m.ranks()
     assert sorted((r.iteration, r.position, r.title) for r in got.collect()) == \

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.files import OutputFolder
 from linkrank.operators.positions import with_positions
 from linkrank.plans import edge_table, file_jobs, record_queries, stored_runs
-from linkrank.plans.pipeline import run_from_records
+from linkrank.plans.pipeline import replace_run, run_from_records
+from linkrank.sources import stored
 
 
 def page(title: str, text: str) -> str:
@@ -93,3 +96,54 @@ def test_empty_titles_keep_their_links(spark, folder):
 def test_no_stored_runs(spark, small, folder):
     spark.read.parquet(f"{small}/adjacency_lines.parquet").limit(0).write.parquet(f"{folder}/adjacency_lines.parquet")
     assert stored_runs.adjacency_page_count(spark, folder).count() == 0
+
+
+def test_a_replaced_file_is_seen(spark, folder):
+    path, out = f"{folder}/page_records.parquet", f"{folder}/out"
+    for pages in ([("A", "[[B]]")], [("A", "[[B]]"), ("C", "[[B]]"), ("E", "[[A]] [[B]]")]):
+        records(spark, pages).coalesce(1).write.mode("append").parquet(f"{folder}/new")
+        [part] = [name for name in os.listdir(f"{folder}/new") if name.endswith(".parquet")]
+        os.replace(f"{folder}/new/{part}", path)  # the same name each time
+        assert record_queries.page_count(spark, folder).first().n == len(pages)
+        got = run_from_records(spark.read.parquet(path), out, factor=0.0)
+        assert {r.title for r in got.collect()} == {"B", *[title for title, _ in pages]}
+
+
+def test_ranks_replace_those_of_an_earlier_run(spark, folder):
+    titles = ["A", "", "X\nY", "T\tU", "\x0bV"]
+    for number, linked in enumerate("BC"):
+        records(spark, [(title, f"[[{linked}]]") for title in titles]).write.parquet(f"{folder}/{number}/page_records.parquet")
+        got = file_jobs.rank_roundtrip(spark, f"{folder}/{number}", f"{folder}/ranks").collect()
+        want = record_queries.rank_iter8(spark, f"{folder}/{number}").collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and linked in {r.title for r in got}
+
+
+def files_in(folder):
+    return {os.path.join(top, name) for top, _, names in os.walk(folder) for name in names}
+
+
+def test_a_second_run_replaces_the_first(spark, small, folder):
+    got = file_jobs.rerun_over_old_output(spark, small, f"{folder}/used")
+    fresh = OutputFolder(spark, f"{folder}/empty")
+    replace_run(spark.read.parquet(f"{small}/page_records.parquet"), fresh)
+    want = stored.read_ranked_adjacencies(spark, f"{fresh.current()}/adjacency_ranked")
+    rows = [sorted((r.iteration, r.title, pytest.approx(r.rank, rel=1e-12), r.links) for r in frame.collect()) for frame in (got, want)]
+    assert len(rows[0]) == len(rows[1]) and all(a[:2] == b[:2] and a[3] == b[3] for a, b in zip(*rows, strict=True))
+    assert {r[0] for r in rows[0]} == set(range(1, 9))
+    runs = {path.removeprefix(f"{folder}/used/").split("/")[0] for path in files_in(f"{folder}/used")}
+    assert len(runs) == 2 and "valid" in runs  # the pointer and one run
+
+
+def test_replacing_keeps_odd_titles_and_files_of_others(spark, folder):
+    earlier = OutputFolder(spark, folder)
+    replace_run(records(spark, [("Old", "[[Page]]")]), earlier)
+    kept = files_in(folder)
+    output = OutputFolder(spark, folder)
+    pages = [("", "[[B]]"), ("X\nY", "[[B]] [[A]]"), ("T\tU", "[[B]]"), ("A", "[[B]]")]
+    replace_run(records(spark, [("Other", "[[B]]")]), output)
+    replace_run(records(spark, pages), output)
+    output.remove_replaced()
+    got = stored.read_ranked_adjacencies(spark, f"{output.current()}/adjacency_ranked").collect()
+    assert {(r.iteration, r.title, *r.links) for r in got} == {
+        (k, *row) for k in range(1, 9) for row in [("", "B"), ("X\nY", "A", "B"), ("T\tU", "B"), ("A", "B")]}
+    assert kept <= files_in(folder)  # written by another object, so not its to remove
