@@ -226,9 +226,11 @@ def repeated_spans(docs: DataFrame, width: int = 400, key_width: int | None = No
     id_type = docs.schema["id"].dataType.simpleString()
     stretches = _stored(texts.mapInArrow(partial(_cut, width=width, key_width=key_width),
                                          f"id {id_type}, text_hash long, first long, windows long, key long, whole long"), "stretches")
-    shared = stretches.groupBy("key").count().filter("count > 1").select("key")
+    # aggregates are stored before they are joined, so that Spark can split the rows of a common key
+    shared = _stored(stretches.groupBy("key").count().filter("count > 1").select("key"), "shared-keys")
     stretches = _stored(stretches.join(shared, "key", "left_semi"), "shared-stretches")
-    kinds = stretches.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "first", "windows")).alias("one"))
+    kinds = _stored(stretches.groupBy("key", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "first", "windows")).alias("one")), "kinds")
     whole = (stretches.join(kinds.filter("n > 1").select("key", "whole"), ["key", "whole"], "left_semi")
              .select("id", "text_hash", F.col("first").alias("start"), (F.col("first") + F.col("windows") + width - 1).alias("end")))
 
