@@ -28,6 +28,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.text_runs import short_slices
+
 SPACE = "▁"
 NEVER = float("-inf")
 #: Words, and pairs of pieces, that a task remembers; then it starts afresh, keeping the last ones at hand.
@@ -36,6 +38,35 @@ LONG_WORD = 64
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """Numbers and values of a serialised message's fields."""
+    at = 0
+
+    def number() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            at, value, shift = at + 1, value | (byte & 127) << shift, shift + 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        field, kind = divmod(number(), 8)
+        size = {1: 8, 5: 4}.get(kind) or number()
+        if kind:
+            yield field, message[at : at + size]
+            at += size
+        else:
+            yield field, size
+
+
+def is_merging(model: bytes) -> bool:
+    """Whether a model file holds a byte-pair model: field 3 of the training settings in field 2 is 2."""
+    settings = next((value for field, value in _fields(model) if field == 2), b"")
+    return dict(_fields(settings)).get(3, 1) == 2
+
+
 class PieceCoder:
     """Encodes and decodes with the vocabulary and scores of a SentencePiece model file."""
 
@@ -57,15 +88,15 @@ class PieceCoder:
                 self.text[i] = piece.replace(SPACE, " ").encode()
         self.longest = max(map(len, self.pieces), default=1)
         real = [score for score in self.scores.values() if score > -1e6]
-        self.merges = all(float(score).is_integer() for score in real)  # byte-pair models score pieces by rank
+        self.merges = is_merging(model)
         self.lowest = min(real, default=0.0) - 10.0
-        #: Characters that follow each other in some piece; between any others, all paths meet.
-        self.inner = {piece[i : i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
+        self.weights = np.array([self.scores.get(piece, 0.0) for piece in self.pieces])
         self.word_cuts = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.beside: dict[int, bool] = {}
         self.histories: dict[int, list[tuple[float, str, str]] | None] = {}
+        self.pairs, self.paired = np.zeros(1 << 20, np.int64), np.zeros(1 << 20, bool)
 
     @cached_property
     def tree(self) -> dict:
@@ -80,6 +111,21 @@ class PieceCoder:
                     node[0] = i
         return root
 
+    @cached_property
+    def steps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same tree as arrays: sorted (node, character) keys, where they lead, and the piece of each node."""
+        nodes, edges = {"": 0}, {}
+        for piece in self.pieces:
+            for at in range(len(piece)):
+                if piece[: at + 1] not in nodes:
+                    nodes[piece[: at + 1]] = edges[nodes[piece[:at]] << 21 | ord(piece[at])] = len(nodes)
+        pieces = np.full(len(nodes), -1)
+        for i, piece in enumerate(self.pieces):
+            if piece:
+                pieces[nodes[piece]] = i
+        keys = np.array(sorted(edges), np.int64)
+        return keys, np.array([edges[key] for key in keys.tolist()], np.int64), pieces
+
     def _history(self, i: int) -> list[tuple[float, str, str]] | None:
         """How merging builds a piece: before each merge its score and the first and last part; None if it doesn't."""
         if i in self.histories:
@@ -162,45 +208,109 @@ class PieceCoder:
         """Ids of a stretch of text as 32-bit integers, by the search."""
         found = []
         for piece, i in self.stream(text):
-            if i >= 0:
-                found.append(i)
-            elif self.bytes:
-                found += [self.bytes[b] for b in piece.encode()]
-            else:
-                found.append(self.unknown)
+            found += [i] if i >= 0 else self._spell(piece)
         return array("i", found).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word, put together from stretches that no piece crosses and remembered."""
-        if word in self.older:
-            ids = self.known[word] = self.older[word]
-            return ids
-        if len(self.known) >= REMEMBERED:
-            self.known, self.older = {}, self.known  # words that come again move on to the new ones
-        known, inner, start, found = self.known, self.inner, 0, []
-        for end in range(1, len(word) + 1):
-            if end == len(word) or word[end - 1 : end + 1] not in inner:
-                part = word[start:end]
-                ids = known.get(part) or self.older.get(part)
-                if ids is None:
-                    ids = self._searched(part)
-                    if len(part) <= LONG_WORD:
-                        known[part] = ids
-                found.append(ids)
-                start = end
-        ids = b"".join(found)
-        if len(found) > 1 and len(word) <= LONG_WORD:
-            known[word] = ids
-        return ids
+    def _spell(self, char: str) -> list[int]:
+        """Ids of a character that is no piece: those of its bytes, or the unknown one."""
+        return [self.bytes[b] for b in char.encode()] if self.bytes else [self.unknown]
+
+    def _all_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_fits`` for many pairs, each looked up or worked out once."""
+        keys = left + 1 << 32 | right
+        slots = (keys * 0x9E3779B97F4A7C1 >> 40) & (len(self.pairs) - 1)
+        fits, new = self.paired[slots], np.flatnonzero(self.pairs[slots] != keys)
+        if len(new):
+            found, where = np.unique(keys[new], return_inverse=True)
+            told = np.array([self._fits((key >> 32) - 1, key & 0xFFFFFFFF) for key in found.tolist()])[where]
+            fits[new], self.pairs[slots[new]], self.paired[slots[new]] = told, keys[new], told
+            clash = self.pairs[slots] != keys  # two pairs of one slot: the last one written stays
+            self.pairs[slots[clash]] = 0
+        return fits
+
+    def _search_all(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of short words, searched side by side: one position of all words at a time."""
+        words = sorted(words, key=len, reverse=True)
+        sizes = np.array([len(word) for word in words])
+        keys, targets, pieces = self.steps
+        most = int(sizes[0])
+        chars = np.full((len(words), most), 0x1FFFFF, np.int64)  # behind a word stands no character
+        chars[np.arange(most) < sizes[:, None]] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        chars = np.ascontiguousarray(chars.T)
+        back, last = np.full((2, most + 1, len(words)), -1, np.int64)
+        score = np.full((0 if self.merges else most + 1, len(words)), NEVER)
+        score[:1] = 0.0
+        for start in range(most):
+            n = int(np.searchsorted(-sizes, -start))  # longer words come first
+            alone, open_, node, end = np.ones(n, bool), np.arange(n), np.zeros(n, np.int64), start
+            while end < most and len(open_):
+                step = node << 21 | chars[end][open_]
+                at = np.minimum(np.searchsorted(keys, step), len(keys) - 1)
+                known = keys[at] == step
+                open_, node, end = open_[known], targets[at[known]], end + 1
+                piece = pieces[node]
+                own, piece = open_[piece >= 0], piece[piece >= 0]
+                if end == start + 1:
+                    alone[own] = False
+                if self.merges:
+                    good = self._all_fit(last[start][own], piece)
+                else:
+                    total = score[start][own] + self.weights[piece]
+                    good = total > score[end][own]
+                    score[end][own[good]] = total[good]
+                back[end][own[good]], last[end][own[good]] = start, piece[good]
+            own = np.flatnonzero(alone)  # a character that is no piece stands alone
+            if self.merges:
+                own = own[back[start + 1][own] < 0]
+            else:
+                total = score[start][own] + self.lowest
+                better = total > score[start + 1][own]
+                own = own[better]
+                score[start + 1][own] = total[better]
+            back[start + 1][own], last[start + 1][own] = start, -1
+
+        path, rows, at = np.full((len(words), most), -2, np.int32), np.arange(len(words)), sizes
+        column = most
+        while len(rows):  # from the ends back to the beginnings
+            column -= 1
+            path[rows, column] = last[at, rows]
+            at = back[at, rows]
+            rows, at = rows[at > 0], at[at > 0]
+        ends = np.cumsum((path > -2).sum(axis=1)) * 4
+        ids, begin, found = path[path > -2].tobytes(), 0, {}
+        for word, end in zip(words, ends.tolist(), strict=True):
+            found[word], begin = ids[begin:end], end
+        for row in np.flatnonzero((path == -1).any(axis=1)).tolist():
+            ids, at = array("i"), 0
+            for i in path[row][path[row] > -2].tolist():
+                ids.extend([i] if i >= 0 else self._spell(words[row][at]))
+                at += len(self.pieces[i]) if i >= 0 else 1
+            found[words[row]] = ids.tobytes()
+        return found
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text. Words that aren't remembered are searched for together."""
+        split = [WORD.findall(text) if self.word_cuts else [text] for text in map(self.model.normalize, texts)]
+        known = self.known
+        new = {word for words in split for word in words if word not in known}
+        moved = {word: self.older[word] for word in new if word in self.older}  # words that come again stay
+        long = {word: self._searched(word) for word in new if len(word) > LONG_WORD or not word}
+        known.update(moved)
+        if short := [word for word in new if word not in moved and word not in long]:
+            known.update(self._search_all(short))
+        found = []
+        for words in split:
+            ids = np.frombuffer(b"".join([known[word] if word in known else long[word] for word in words]), dtype=np.int32)
+            if not self.bytes and len(ids):  # neighbouring unknown characters are one piece
+                ids = ids[(ids != self.unknown) | (np.append(-1, ids[:-1]) != self.unknown)]
+            found.append(ids)
+        if len(known) > REMEMBERED:
+            self.known, self.older = {}, known
+        return found
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        normal = self.model.normalize(text)
-        words = WORD.findall(normal) if self.word_cuts else [normal]
-        ids = np.frombuffer(b"".join([self.known.get(word) or self._word(word) for word in words]), dtype=np.int32)
-        if not self.bytes and len(ids):  # neighbouring unknown characters are one piece
-            ids = ids[(ids != self.unknown) | (np.append(-1, ids[:-1]) != self.unknown)]
-        return ids
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space that encoding puts before it."""
@@ -227,10 +337,11 @@ def _coder(model: bytes) -> PieceCoder:
 def _encoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     coder = _coder(model)
     for batch in batches:
-        texts = batch.column("text")
-        for start in range(0, len(texts), 256):  # ids of a few texts at a time
-            some = batch.slice(start, 256)
-            ids = [None if text is None else coder.encode(text) for text in some.column("text").to_pylist()]
+        for start, stop in short_slices(batch.column("text")):  # ids of a few megabytes at a time
+            some = batch.slice(start, stop - start)
+            texts = some.column("text").to_pylist()
+            coded = iter(coder.encode_all([text for text in texts if text is not None]))
+            ids = [None if text is None else next(coded) for text in texts]
             yield pa.RecordBatch.from_arrays(
                 [*some.columns[:-1], pa.array(ids, pa.list_(pa.int32()))], [*some.schema.names[:-1], "ids"])
 
