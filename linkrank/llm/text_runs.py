@@ -36,7 +36,7 @@ def short_slices(texts: pa.Array, size: int = RUN) -> Iterator[tuple[int, int]]:
 class Tally:
     """Sums by rows of 64-bit integers; handed out and forgotten whenever there are `most` of them."""
 
-    def __init__(self, most: int = 1 << 21):
+    def __init__(self, most: int = 1 << 20):
         self.most, self.parts, self.size = most, [], 0
 
     def add(self, rows: np.ndarray, keys: np.ndarray, sums: np.ndarray | None = None) -> bool:
