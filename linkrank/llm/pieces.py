@@ -35,6 +35,8 @@ NEVER = float("-inf")
 #: Words, and pairs of pieces, that a task remembers; then it starts afresh, keeping the last ones at hand.
 REMEMBERED = 150_000
 LONG_WORD = 64
+#: Bytes of text whose new words are searched together; a task's memory grows with it.
+SLICE = 3 << 18
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -217,7 +219,7 @@ class PieceCoder:
 
     def _all_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``_fits`` for many pairs, each looked up or worked out once."""
-        keys = left + 1 << 32 | right
+        keys = left.astype(np.int64) + 1 << 32 | right
         slots = (keys * 0x9E3779B97F4A7C1 >> 40) & (len(self.pairs) - 1)
         fits, new = self.paired[slots], np.flatnonzero(self.pairs[slots] != keys)
         if len(new):
@@ -234,10 +236,10 @@ class PieceCoder:
         sizes = np.array([len(word) for word in words])
         keys, targets, pieces = self.steps
         most = int(sizes[0])
-        chars = np.full((len(words), most), 0x1FFFFF, np.int64)  # behind a word stands no character
+        chars = np.full((len(words), most), 0x1FFFFF, np.int32)  # behind a word stands no character
         chars[np.arange(most) < sizes[:, None]] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         chars = np.ascontiguousarray(chars.T)
-        back, last = np.full((2, most + 1, len(words)), -1, np.int64)
+        back, last = np.full((2, most + 1, len(words)), -1, np.int32)
         score = np.full((0 if self.merges else most + 1, len(words)), NEVER)
         score[:1] = 0.0
         for start in range(most):
@@ -337,7 +339,7 @@ def _coder(model: bytes) -> PieceCoder:
 def _encoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     coder = _coder(model)
     for batch in batches:
-        for start, stop in short_slices(batch.column("text")):  # ids of a few megabytes at a time
+        for start, stop in short_slices(batch.column("text"), SLICE):
             some = batch.slice(start, stop - start)
             texts = some.column("text").to_pylist()
             coded = iter(coder.encode_all([text for text in texts if text is not None]))
