@@ -33,10 +33,10 @@ from linkrank.llm.text_runs import short_slices
 SPACE = "▁"
 NEVER = float("-inf")
 #: Words, and pairs of pieces, that a task remembers; then it starts afresh, keeping the last ones at hand.
-REMEMBERED = 150_000
+REMEMBERED = 60_000
 LONG_WORD = 64
 #: Bytes of text whose new words are searched together; a task's memory grows with it.
-SLICE = 3 << 18
+SLICE = 1 << 18
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
