@@ -137,6 +137,6 @@ def _digests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations and read them back: counts and digests of all turns and of the loss mask."""
-    formatted = format_conversations(conversations, context=0)  # marked_turns formats each turn alone
+    formatted = format_conversations(conversations)
     return formatted.mapInPandas(
         _digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
