@@ -33,11 +33,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents without the lines that ten or more share, but for the first document with each.
 
     So the first of a group of copies stays whole, and no shared passage is lost or kept twice.
-    Documents of nothing but such lines, and null texts, become empty ones.
+    Documents that are left with nothing but blank lines go, as others hold all they said. Texts
+    that were null or blank before stay; null ones become empty.
     """
     kept = drop_repeated_lines(docs.drop("n_lines", "n_dropped"), keep_first=True)
     changed = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return (kept.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+            .withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

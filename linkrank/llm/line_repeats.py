@@ -1,16 +1,18 @@
 """Lines that many documents share, found by range-partitioned line hashes.
 
-Texts are cut into lines, and only hashes travel: they are range-partitioned by hash and then
-document, so equal lines lie close together, and even the copies of one very common line spread
-over many partitions. What comes back per document is a
-compressed bitmap of the lines to drop (64 lines a word, only words with a dropped line), from
-which the text is rebuilt where it lies.
+Texts are cut into lines, and only hashes travel: they are range-partitioned by hash, document and
+position and sorted so within each partition. Equal lines lie side by side there, and the first of
+each document is told while passing over them. A very common line fills many partitions. It is
+counted where it lies, and known from then on by its hash and partition number together, so its
+copies never meet in one task. What comes back per document is a compressed bitmap of the lines to
+drop (64 lines a word, only words with a dropped line), from which the text is rebuilt where it lies.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from linkrank.session import ensure_checkpoint_dir
 
@@ -45,32 +47,35 @@ def repeated_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keys = F.transform(line_keys(text), lambda key: F.when(F.length(key) >= min_chars, F.xxhash64(key)))
     lines = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(keys).alias("at", "line"))
              .filter("line is not null")
-             .select("line", "id", "text_hash", F.expr("int(at div 64)").alias("word"),
-                     F.expr("shiftleft(1L, int(at % 64))").alias("bit"))
              .checkpoint())  # range partitioning reads its input twice, and texts should be cut up once
-    occurrences = (lines.repartitionByRange("line", "id", "text_hash")
-                   .groupBy("line", "id", "text_hash", "word").agg(F.bit_or("bit").alias("bits")))
-    holders = occurrences.select("line", "id", "text_hash").distinct()
-    frequent = holders.groupBy("line").count().filter(F.col("count") >= min_docs).select("line")
-    repeated = occurrences.join(frequent, "line")
+    holder = ["line", "id", "text_hash"]
+    first = F.row_number().over(Window.partitionBy(*holder).orderBy("at")) == 1
+    occurrences = (lines.repartitionByRange(*holder).withColumn("first", first)
+                   .withColumn("part", F.spark_partition_id())
+                   .checkpoint())  # partition numbers must not change between the count and the join
+    found = [F.count("*").alias("n_docs"), F.min("part").alias("low"), F.max("part").alias("high")]
     if keep_first:
-        owners = repeated.groupBy("line").agg(F.min(F.struct("id", "text_hash")).alias("owner"))
-        repeated = repeated.join(owners, "line").filter(F.struct("id", "text_hash") != F.col("owner"))
+        found.append(F.min(F.struct("id", "text_hash")).alias("owner"))
+    frequent = (occurrences.filter("first").groupBy("line").agg(*found).filter(F.col("n_docs") >= min_docs)
+                .withColumn("part", F.explode(F.sequence("low", "high"))).drop("n_docs", "low", "high"))
+    repeated = occurrences.join(frequent, ["line", "part"])
+    if keep_first:
+        repeated = repeated.filter(F.struct("id", "text_hash") != F.col("owner"))
     return (repeated
-            .groupBy("id", "text_hash", "word").agg(F.bit_or("bits").alias("bits"))
+            .groupBy("id", "text_hash", F.expr("int(at div 64)").alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, int(at % 64))")).alias("bits"))
             .groupBy("id", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10,
-                        min_chars: int = 1, most: float = 1.0, keep_first: bool = False) -> DataFrame:
+                        min_chars: int = 1, keep_first: bool = False) -> DataFrame:
     """Take lines found in at least `min_docs` documents out of every text.
 
     Returns the rows and columns of `docs` with the remaining lines as text, and `n_lines` (before)
     and `n_dropped`; columns of those names are replaced. Lines are compared without surrounding
     ASCII white space and with A-Z as a-z. Null and empty texts are one empty line, which stays;
-    their text comes back empty. A document that would lose more than the share `most` of its
-    characters is itself a copy rather than a carrier of shared lines, and is left whole. With
-    `keep_first`, every shared line stays in the first document that holds it.
+    their text comes back empty. With `keep_first`, every shared line stays in the first document
+    that holds it.
     """
     dropped = repeated_line_bitmaps(docs, id_col, text_col, min_docs, min_chars, keep_first).select(
         F.col("id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("dropped").alias("__dropped"))
@@ -82,12 +87,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     joined = (docs.withColumn("__text_hash", F.xxhash64(text))
               .join(dropped, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash")), "left")
-              .withColumn("__rest", F.when(F.col("__dropped").isNotNull(), F.filter(lines_of(text), stays)))
-              .withColumn("__kept", F.array_join("__rest", "\n")))
-    whole = F.col("__rest").isNull() | (F.length("__kept") < (1 - most) * F.length(text))
+              .withColumn("__rest", F.when(F.col("__dropped").isNotNull(), F.filter(lines_of(text), stays))))
+    whole = F.col("__rest").isNull()
     n_lines = F.size(lines_of(text)).cast("long")
     out = joined.withColumns({
         "n_lines": n_lines,
         "n_dropped": F.when(whole, 0).otherwise(n_lines - F.size("__rest")).cast("long"),
-        text_col: F.when(whole, text).otherwise(F.col("__kept"))})
-    return out.drop("__id", "__hash", "__dropped", "__text_hash", "__rest", "__kept")
+        text_col: F.when(whole, text).otherwise(F.array_join("__rest", "\n"))})
+    return out.drop("__id", "__hash", "__dropped", "__text_hash", "__rest")

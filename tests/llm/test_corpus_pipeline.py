@@ -16,7 +16,7 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, request, folder):
         docs = stage(spark, docs, folder).checkpoint()
         assert docs.columns == columns, name
         sizes.append(docs.count())
-    assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[0] / 2
+    assert sizes[0] > sizes[1] >= sizes[2] > sizes[3] > sizes[0] / 2
 
 
 def test_no_documents(spark, small):
@@ -32,8 +32,8 @@ def test_a_shared_line_stays_in_its_first_document_only(spark, small):
     ids = [None, *range(1, len(texts))]
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in zip(ids, texts, strict=True)], "doc_id long, text string, n_chars long")
     got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_shared_lines(spark, docs, small).collect()}
-    want = [texts[0], *[f"own {i}" for i in range(1, 12)], texts[12], *[""] * 11]
-    assert got == {i: (t, len(t)) for i, t in zip(ids, want, strict=True)}
+    want = [texts[0], *[f"own {i}" for i in range(1, 12)], texts[12]]
+    assert got == {i: (t, len(t)) for i, t in zip(ids[:13], want, strict=True)}  # the other copies have nothing left
 
 
 def test_a_document_delivered_twice_stays_once(spark, small):

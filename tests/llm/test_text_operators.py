@@ -35,8 +35,19 @@ def test_shared_lines_go_and_others_stay(spark):
         kept = [x for x in lines if x.strip().lower() != "shared é" or "é" in x]
         want[i, "\n".join(kept), len(lines), len(lines) - len(kept), "x"] += 1
     assert got == want
-    whole = drop_repeated_lines(docs, min_docs=4, most=0.5).filter("text = 'shared É'").count()
-    assert whole == 2  # documents that are nothing but shared lines
+
+
+def test_a_line_that_fills_many_partitions_is_counted_once(spark):
+    texts = [f"everywhere\n{i % 150}\neverywhere" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = {r.doc_id: r.text for r in drop_repeated_lines(docs, min_docs=600, keep_first=True).collect()}
+        rare = {r.doc_id: r.text for r in drop_repeated_lines(docs, min_docs=601).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spread == {i: text if i == 0 else str(i % 150) for i, text in enumerate(texts)}
+    assert rare == dict(enumerate(texts))
 
 
 @pytest.mark.parametrize("n", [0, 1, 5, 24, 1000])
