@@ -7,7 +7,8 @@ job needs it as a constant.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,16 +295,17 @@ def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.col("z.q").alias("q"), F.col("z.rank").alias("rank")))
 
 
+TRACKED_TARGETS = 10_000  # keeps a count within about 0.02% of all links
+
+
 def approx_top_targets(spark: SparkSession, folder: str, share: float = 0.0075) -> DataFrame:
-    """(title, links) of targets holding at least ``share`` of all kept link occurrences.
+    """(title, links) of targets holding about ``share`` or more of all kept link occurrences.
 
-    One pass over the occurrences: counts combine map-side per target, so the hub
-    that receives a tenth of the links costs one row per task. The total T is
-    summed from the persisted per-target counts, not from a second scan, and the
-    cut between 0.5% and 1% of T keeps every target at 1% or more.
+    One pass over the occurrences: every task keeps a frequent-items sketch of bounded size, and
+    only the sketches travel. Counts are estimates, off by 0.02% of all links at most.
     """
-    kept = record_graph(spark, folder).kept
-    counts = (kept.groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("links"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    total = counts.agg(F.sum("links").alias("t")).first()["t"] or 0
-    return counts.where(F.col("links") >= F.lit(share * total)).select("title", "links")
+    most = math.ceil(1 / share) + 1  # no more targets than this can hold such a share
+    found = record_graph(spark, folder).kept.agg(
+        F.expr(f"approx_top_k(dst, {most}, {TRACKED_TARGETS})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top").alias("title", "links"))
+            .where(F.col("links") >= share * F.col("total")).select("title", "links"))
