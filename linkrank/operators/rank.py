@@ -82,8 +82,10 @@ def prepare_graph(edges: DataFrame, counts: DataFrame | int, keys: Sequence[str]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = [*keys, "src"]
     edges = edges.select(*keys, "src", "dst")
-    # Degrees with map-side partial counts, so a hot source costs one row per task.
-    degrees = edges.groupBy(*keyed).agg(F.count(F.lit(1)).alias("deg")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Degrees with map-side partial counts, so a hot source costs one row per task. N joins them
+    # here, so that edges only ever join by source: a graph's key alone could hold most of them.
+    degrees = (_with_counts(edges.groupBy(*keyed).agg(F.count(F.lit(1)).alias("deg")), counts, keys)
+               .where(F.col("n") > 0).persist(StorageLevel.MEMORY_AND_DISK))
     stats = degrees.agg(F.sum("deg").alias("e"), F.max("deg").alias("top")).first()
     total, top = stats["e"] or 0, stats["top"] or 0
     threshold = max(HOT_FLOOR, total // (HOT_SHARE * parts))
@@ -93,14 +95,13 @@ def prepare_graph(edges: DataFrame, counts: DataFrame | int, keys: Sequence[str]
     hot = edges.join(F.broadcast(hot_sources), keyed, "inner").repartition(parts)
     # An explicit hash partitioning on the join key, fixed before caching, so every
     # iteration's join finds the edges already in place.
-    normal = (_with_counts(normal, counts, keys).where(F.col("n") > 0)
-              .repartition(parts, *keyed).persist(StorageLevel.MEMORY_AND_DISK))
-    hot = _with_counts(hot, counts, keys).where(F.col("n") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    normal = normal.repartition(parts, *keyed).persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
     if sources is None:
-        sources_n = _with_counts(degrees.select(*keys, F.col("src").alias("title")), counts, keys)
+        sources_n = degrees.select(*keys, F.col("src").alias("title"), "n")
     else:
-        sources_n = _with_counts(sources.select(*keys, "title"), counts, keys)
-    sources_n = sources_n.where(F.col("n") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+        sources_n = _with_counts(sources.select(*keys, "title"), counts, keys).where(F.col("n") > 0)
+    sources_n = sources_n.persist(StorageLevel.MEMORY_AND_DISK)
     return PreparedGraph(normal, hot, hot_sources.select(*keyed), sources_n, degrees, top > threshold)
 
 
