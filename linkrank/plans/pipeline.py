@@ -3,6 +3,7 @@
 Output folder layout (each a directory of part files)::
 
     rejects/               quarantined records with dump_name, byte_offset, reason (parquet)
+    graph/                 every source with its degree and links, bucketed by title (parquet)
     adjacency/             first adjacency file, title byte order
     count/                 'N=' tab n
     state/iteration=k/     each iteration's ranks as parquet: the restart points
@@ -31,9 +32,9 @@ from pyspark.sql import functions as F
 from linkrank.files import OutputFolder, input_version, path_exists
 from linkrank.operators import graph as G
 from linkrank.operators import sinks
-from linkrank.operators.rank import (DAMPING, ITERATIONS, initial_ranks, prepare_graph, rank_step,
-                                     ranks_by_iteration)
+from linkrank.operators.rank import DAMPING, ITERATIONS, ranks_by_iteration
 from linkrank.operators.report import FACTOR, REPORT_ITERATIONS, report
+from linkrank.operators.stored_graph import next_ranks, open_graph, seed_ranks, store_graph
 from linkrank.plans.link_graph import LinkGraph
 from linkrank.sources import stored
 
@@ -66,27 +67,24 @@ def resolve_step(spark: SparkSession, path: str) -> tuple[str | None, str]:
     return fresh, fresh
 
 
-def run_iterations(spark: SparkSession, edges: DataFrame, n: int, out_dir: str,
+def run_iterations(spark: SparkSession, graph: DataFrame, n: int, out_dir: str,
                    iterations: int = ITERATIONS, damping: float = DAMPING,
-                   sources: DataFrame | None = None, seed: DataFrame | None = None,
-                   start: int = 0, resume: bool = True,
-                   adjacency: DataFrame | None = None) -> dict[int, DataFrame]:
-    """Iterate ``start+1..iterations``; return {k: (title, rank)}.
+                   resume: bool = True, ranked_adjacency: bool = False) -> dict[int, DataFrame]:
+    """Rank a stored graph; return {k: (title, rank)} for every iteration.
 
     Each iteration's ranks are committed as parquet under ``state/iteration=k``
     and the next iteration reads them back. With ``resume``, committed
     iterations are read instead of recomputed. Afterwards one write produces the
-    text rank file of every iteration (``ranks/iteration=k``) and, given the
-    adjacency, another one its ranked adjacency (``adjacency_ranked/iteration=k``).
+    text rank file of every iteration (``ranks/iteration=k``) and, if asked for,
+    another one its ranked adjacency (``adjacency_ranked/iteration=k``).
     """
     base = out_dir.rstrip("/")
-    graph = prepare_graph(edges, n, (), sources)
-    ranks = seed if seed is not None else initial_ranks(graph)
+    ranks = seed_ranks(graph, n)
     out: dict[int, DataFrame] = {}
-    for k in range(start + 1, iterations + 1):
+    for k in range(1, iterations + 1):
         target, state = _step(spark, f"{base}/state/iteration={k}", resume)
         if target:
-            rank_step(graph, ranks, (), damping).write.parquet(target)
+            next_ranks(graph, ranks, n, damping).write.parquet(target)
         ranks = spark.read.parquet(state)
         out[k] = ranks
     if not out:
@@ -96,11 +94,10 @@ def run_iterations(spark: SparkSession, edges: DataFrame, n: int, out_dir: str,
         (ranks_by_iteration(out)
          .select("iteration", sinks.rank_line(F.col("title"), F.col("rank")).alias("value"))
          .write.partitionBy("iteration").text(target))
-    if adjacency is not None:
+    if ranked_adjacency:
         target, _ = _step(spark, f"{base}/adjacency_ranked", resume)
         if target:
-            sinks.write_ranked_adjacencies(adjacency, ranks_by_iteration(out), target)
-    graph.unpersist()
+            sinks.write_ranked_adjacencies(graph.select("title", "links"), ranks_by_iteration(out), target)
     return out
 
 
@@ -130,27 +127,25 @@ def run_from_records(records: DataFrame, out_dir: str, damping: float = DAMPING,
         if target:
             parsed.where(F.col("reason").isNotNull()).select(*extra, "reason", "xml").write.parquet(target)
         pages = parsed.where(F.col("reason").isNull()).select("title", "text")
-        edges_target, edges_path = _step(spark, f"{base}/edges", resume)
-        if edges_target:
-            G.distinct_edges(G.pages_to_links(pages)).write.parquet(edges_target)
-        sinks.write_seed_adjacency(G.adjacency(spark.read.parquet(edges_path)), adjacency_target)
+        graph_target, graph_path = _step(spark, f"{base}/graph", resume)
+        if graph_target:
+            store_graph(G.adjacency(G.pages_to_links(pages)), graph_target)
+        sinks.write_seed_adjacency(open_graph(spark, graph_path), adjacency_target)
         parsed.unpersist()
     else:
-        _, edges_path = _step(spark, f"{base}/edges", resume)
-    # The stored edges are the graph from here on: later stages never re-parse XML, and titles
+        _, graph_path = _step(spark, f"{base}/graph", resume)
+    # All later steps read the stored graph: none parses XML or moves the links again, and titles
     # that lines of text can't hold (empty, or with a line feed) keep their links.
-    edges = spark.read.parquet(edges_path)
-    stored_adj = G.adjacency(edges).select("title", "links") if ranked_adjacency else None
+    graph = open_graph(spark, graph_path)
 
     count_target, count_path = _step(spark, f"{base}/count", resume)
     if count_target:
-        sinks.write_count(G.page_count(edges), count_target)
+        sinks.write_count(graph.agg(F.count(F.lit(1)).alias("n")), count_target)
     n = int(stored.read_count_file(spark, count_path).first()["n"])
 
     if n == 0:
         return spark.createDataFrame([], "iteration int, position bigint, title string, rank double")
-    ranks = run_iterations(spark, edges, n, base, iterations, damping, resume=resume,
-                           adjacency=stored_adj)
+    ranks = run_iterations(spark, graph, n, base, iterations, damping, resume, ranked_adjacency)
     reported = report(ranks, n, at=at, factor=factor).persist(StorageLevel.MEMORY_AND_DISK)
     target, _ = _step(spark, f"{base}/reports", resume)
     if target:

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from linkrank.operators import graph as G
+from linkrank.operators.stored_graph import next_ranks, open_graph, seed_ranks, store_graph
 from linkrank.plans import dump_jobs, file_jobs
 from linkrank.plans.catalog import read_table
 from linkrank.plans.link_graph import LinkGraph
@@ -46,15 +46,16 @@ def test_records_to_reports_and_files(spark, small):
 
 def test_resume_after_a_stop(spark, small):
     records = read_table(spark, small, "page_records")
-    edges = G.distinct_edges(G.pages_to_links(
-        LinkGraph(records).pages))
-    n = int(G.page_count(edges).first().n)
+    path = f"{tempfile.mkdtemp(prefix='linkrank-graph-')}/it's stored"
+    store_graph(LinkGraph(records).adjacency, path)
+    graph = open_graph(spark, path)
+    n = graph.count()
     stopped = tempfile.mkdtemp(prefix="linkrank-stop-")
-    run_iterations(spark, edges, n, stopped, iterations=3)
+    run_iterations(spark, graph, n, stopped, iterations=3)
     before = {k: os.path.getmtime(f"{stopped}/state/iteration={k}/_SUCCESS") for k in (1, 2, 3)}
-    resumed = run_iterations(spark, edges, n, stopped, iterations=8)
+    resumed = run_iterations(spark, graph, n, stopped, iterations=8)
     assert before == {k: os.path.getmtime(f"{stopped}/state/iteration={k}/_SUCCESS") for k in (1, 2, 3)}
-    fresh = run_iterations(spark, edges, n, tempfile.mkdtemp(prefix="linkrank-fresh-"), iterations=8)
+    fresh = run_iterations(spark, graph, n, tempfile.mkdtemp(prefix="linkrank-fresh-"), iterations=8)
     a = {r.title: r.rank for r in resumed[8].collect()}
     b = {r.title: r.rank for r in fresh[8].collect()}
     assert a == b
@@ -92,3 +93,18 @@ def test_half_written_step_is_redone_beside_it(spark, small):
     assert os.path.exists(f"{out}/state/iteration=1/part-00000-left-over.txt")
     fresh = run_from_records(records, tempfile.mkdtemp(prefix="linkrank-clean-"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, fresh.collect()))
+
+
+def test_a_stored_graph_is_ranked_where_it_lies(spark, tmp_path):
+    adjacency = spark.createDataFrame(
+        [("A", 2, ["B", "C"]), ("", 1, ["A"]), ("D", 1, ["D"])], "title string, out_degree int, links array<string>")
+    store_graph(adjacency, f"{tmp_path}/graph")
+    graph = open_graph(spark, f"{tmp_path}/graph")
+    assert sorted(map(tuple, graph.collect())) == sorted(map(tuple, adjacency.collect()))
+    first = next_ranks(graph, seed_ranks(graph, 3), 3).checkpoint()
+    assert {r.title: r.rank for r in first.collect()} == pytest.approx(
+        {"A": 0.05 + 0.85 / 3, "B": 0.05 + 0.85 / 6, "C": 0.05 + 0.85 / 6, "": 0.05, "D": 0.05 + 0.85 / 3})
+    plan = next_ranks(graph, first, 3)._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanged) == 2, plan  # the ranks, and what they pass on; the links stay
+    assert not spark.catalog.listTables()
