@@ -24,7 +24,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from linkrank.llm.components import components
 from linkrank.llm.disk import shuffle_files_removed_early
@@ -217,12 +216,15 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         nodes = (sketched.filter("n_shingles > 0 and id is not null").groupBy("set_key")
                  .agg(F.min_by(F.struct("id", "sketch", "bands"), "id").alias("node")).select("set_key", "node.*").checkpoint())
 
-        met = (nodes.select("id", F.explode("bands").alias("key"))
-               .withColumn("size", F.count("*").over(Window.partitionBy("key"))).filter("size > 1").checkpoint())
+        # what is known of each key is stored before it is joined: Spark splits a common key's rows only
+        # in joins that read both sides straight from a shuffle
+        keys = nodes.select("id", F.explode("bands").alias("key"))
+        shared = keys.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").checkpoint()
+        met = keys.join(shared, "key").checkpoint()
         central = met.groupBy("id").agg(F.sum("size").alias("weight"))
         leaders = (met.join(central, "id").groupBy("key")
                    .agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("top"))
-                   .select("key", (-F.col("top.minus")).alias("leader")))
+                   .select("key", (-F.col("top.minus")).alias("leader")).checkpoint())
         pairs = (met.join(leaders, "key").filter("id != leader")
                  .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
@@ -242,8 +244,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
         labelled = (met.join(joined, "id", "left")
                     .select("key", "size", "id", F.coalesce("component_id", "id").alias("component_id")))
-        split = labelled.groupBy("key").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).filter("x != y")
-        apart = in_blocks(labelled.join(split.select("key"), "key", "left_semi"), "id", "size")
+        split = (labelled.groupBy("key").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"))
+                 .filter("x != y").select("key").checkpoint())
+        apart = in_blocks(labelled.join(split, "key", "left_semi"), "id", "size")
 
         def by_block(members: DataFrame) -> DataFrame:
             return members.repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS)
