@@ -12,6 +12,7 @@ from linkrank.operators.rank import ITERATIONS, rank_iterations
 from linkrank.operators.rank import converged_ranks as settle
 from linkrank.operators.redirects import final_targets
 from linkrank.operators.report import FACTOR, rank_order
+from linkrank.plans.link_graph import LinkGraph
 from linkrank.plans.record_queries import record_graph, redirect_pages
 
 CATEGORY_PREFIX = "Category:"
@@ -37,14 +38,18 @@ def redirect_resolved_ranks(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("rank") >= F.lit(FACTOR) / F.lit(n)).alias("in_report")))
 
 
+def category_members(graph: LinkGraph) -> DataFrame:
+    """(category, title): the pages that name a category, each once."""
+    return (graph.normalized.where(F.col("dst").startswith(CATEGORY_PREFIX))
+            .select(F.substr("dst", F.lit(len(CATEGORY_PREFIX) + 1)).alias("category"), F.col("src").alias("title"))
+            .distinct())
+
+
 def category_top_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """(category, position, title, rank): the k highest-ranked members of each category."""
     graph = record_graph(spark, folder)
-    members = (graph.normalized.where(F.col("dst").startswith(CATEGORY_PREFIX))
-               .select(F.substr("dst", F.lit(len(CATEGORY_PREFIX) + 1)).alias("category"), F.col("src").alias("title"))
-               .distinct())
     position = F.row_number().over(Window.partitionBy("category").orderBy(*rank_order()))
-    return (members.join(graph.ranks[ITERATIONS], "title").withColumn("position", position)
+    return (category_members(graph).join(graph.ranks[ITERATIONS], "title").withColumn("position", position)
             .where(F.col("position") <= k).select("category", "position", "title", "rank"))
 
 
